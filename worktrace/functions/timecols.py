@@ -130,50 +130,38 @@ def decimal_hours(seconds: Column | str) -> Column:
     return col_(seconds).cast("double") / 3600.0
 
 
-_DATETIME_TEXT = r"^(\d{4})-(\d{1,2})-(\d{1,2})[ T](\d{1,2}):(\d{2}):(\d{2})(\.\d{1,6})?$"
-_TIME_TEXT = r"^(\d{1,2}):(\d{2}):(\d{2})(\.\d{1,6})?$"
-
-
-def _group(text: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(text, pattern, i)
+_DATETIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+_TIME_TEXT = r"^\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 
 def parse_datetime_text(text: Column | str, keep_fraction: bool = False) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss[.ffffff]`` text to ``timestamp_ntz``; NULL when it is not one.
 
     Impossible dates and times (2023-02-30, 25:00:00) give NULL, as do empty
-    values and markers such as ``NaT``. The fraction is dropped unless
-    ``keep_fraction``.
+    values and markers such as ``NaT``. The fraction (up to six digits) is
+    dropped unless ``keep_fraction``. After one pattern test the fields are
+    fixed-width substrings, which keeps the generated code small.
     """
-    t = F.trim(col_(text))
-    ok = t.rlike(_DATETIME_TEXT)
-    sec = _group(t, _DATETIME_TEXT, 6).cast("int")
-    frac = F.when(_group(t, _DATETIME_TEXT, 7) != "", F.concat(F.lit("0"), _group(t, _DATETIME_TEXT, 7)))
+    t = col_(text)
+
+    def field(pos: int, length: int) -> Column:
+        return F.substring(t, pos, length).try_cast("int")
+
+    hour, minute, sec = field(12, 2), field(15, 2), field(18, 2)
     seconds = sec.cast("decimal(8,6)")
     if keep_fraction:
-        seconds = (sec + F.coalesce(frac.cast("decimal(8,6)"), F.lit(0))).cast("decimal(8,6)")
-    hour = _group(t, _DATETIME_TEXT, 4).cast("int")
-    minute = _group(t, _DATETIME_TEXT, 5).cast("int")
-    valid = ok & (hour < 24) & (minute < 60) & (sec < 60)
+        frac = F.when(F.length(t) > 19, F.concat(F.lit("0"), F.substring(t, 20, 7))).try_cast("decimal(8,6)")
+        seconds = (sec + F.coalesce(frac, F.lit(0))).cast("decimal(8,6)")
+    valid = t.rlike(_DATETIME_TEXT) & (hour < 24) & (minute < 60) & (sec < 60)
     return F.when(
-        valid,
-        F.try_make_timestamp_ntz(
-            _group(t, _DATETIME_TEXT, 1).cast("int"),
-            _group(t, _DATETIME_TEXT, 2).cast("int"),
-            _group(t, _DATETIME_TEXT, 3).cast("int"),
-            hour,
-            minute,
-            seconds,
-        ),
+        valid, F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), hour, minute, seconds)
     )
 
 
 def parse_time_text(text: Column | str) -> Column:
     """Parse ``HH:mm:ss[.ffffff]`` into whole seconds after midnight; NULL when it is not one."""
-    t = F.trim(col_(text))
-    h = _group(t, _TIME_TEXT, 1).cast("int")
-    m = _group(t, _TIME_TEXT, 2).cast("int")
-    s = _group(t, _TIME_TEXT, 3).cast("int")
+    t = col_(text)
+    h, m, s = (F.substring(t, pos, 2).try_cast("int") for pos in (1, 4, 7))
     return F.when(t.rlike(_TIME_TEXT) & (h < 24) & (m < 60) & (s < 60), h * 3600 + m * 60 + s)
 
 
