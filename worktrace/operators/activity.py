@@ -47,7 +47,6 @@ from worktrace.functions.timecols import (
     hms_to_seconds,
     second_of_day,
     seconds_between,
-    truncate_to_second,
 )
 
 DEFAULT_OFFICE_START = "08:30:00"
@@ -57,6 +56,10 @@ DEFAULT_SAMPLE_SECONDS = 300
 DEFAULT_BUCKET_SECONDS = 300
 
 USER_DAY = ["user_name", "work_date"]
+# Window partition keys with the narrow ones first: the sort before a window
+# compares a fixed-width key prefix, so leading with the date (and bucket)
+# keeps most comparisons off the login text.
+DAY_USER = ["work_date", "user_name"]
 SUMMARY_COLUMNS = ["user_name", "work_date", "start_time", "end_time", "idle_seconds", "working_seconds"]
 
 
@@ -84,24 +87,33 @@ def office_hours(
     ``date_time`` before calling this to have them pushed into the scan.
     """
     lo, hi = hms_to_seconds(start), hms_to_seconds(end)
-    ts = truncate_to_second("date_time")
+    # Dropping the fraction leaves the time of day's whole seconds unchanged, so
+    # the office-hours test reads the stored value, and the whole-second time is
+    # rebuilt once as midnight plus those seconds.
+    sod = second_of_day("date_time")
+    ts = F.timestamp_add("SECOND", sod, F.to_date("date_time").cast("timestamp_ntz"))
     return (
         raw.where(F.col("user_name").isNotNull() & F.col("date_time").isNotNull())
+        .where(sod.between(lo, hi))
         .select("sample_id", "user_name", ts.alias("ts"), "keyboard", "mouse")
-        .where(second_of_day("ts").between(lo, hi))
     )
 
 
 def prepare_samples(
     raw: DataFrame, start: str = DEFAULT_OFFICE_START, end: str = DEFAULT_OFFICE_END
 ) -> DataFrame:
-    """In-office samples as ``user_name, work_date, ts, sample_id, idle``, the input of the scan."""
+    """In-office samples as ``user_name, work_date, ts, sample_id, idle, sod``, the input of the scan.
+
+    ``sod`` is the time of day in seconds, kept so that later steps need not
+    take the timestamp apart again.
+    """
     return office_hours(raw, start, end).select(
         "user_name",
         F.to_date("ts").alias("work_date"),
         "ts",
         "sample_id",
         idle_flag().alias("idle"),
+        second_of_day("ts").alias("sod"),
     )
 
 
@@ -124,10 +136,9 @@ class IdleScan:
             raise ValueError("bucket_seconds must lie in 1..86400")
         self.min_run = min_run
         self.bucket_seconds = bucket_seconds
-        self.key = USER_DAY + ["bucket"]
-        self.samples = samples.withColumn(
-            "bucket", F.floor(second_of_day("ts") / F.lit(bucket_seconds)).cast("int")
-        )
+        self.key = ["work_date", "bucket", "user_name"]
+        sod = F.col("sod") if "sod" in samples.columns else second_of_day("ts")
+        self.samples = samples.withColumn("bucket", (sod / F.lit(bucket_seconds)).cast("int"))
 
     # Level 1: one window per (user, day, bucket).
     def _bucket_order(self) -> Window:
@@ -197,11 +208,11 @@ class IdleScan:
         begins, which the bucket's leading idle samples continue.
         """
         head = F.col("actives") > 0
-        w = Window.partitionBy(*USER_DAY).orderBy("bucket")
+        w = Window.partitionBy(*DAY_USER).orderBy("bucket")
         b = self.buckets().withColumn(
             "grp", F.sum(head.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         )
-        wg = Window.partitionBy(*USER_DAY, "grp").orderBy("bucket").rowsBetween(
+        wg = Window.partitionBy(*DAY_USER, "grp").orderBy("bucket").rowsBetween(
             Window.unboundedPreceding, Window.currentRow
         )
         carry_out = F.sum(F.when(head, F.col("trail_n")).otherwise(F.col("n"))).over(wg)
@@ -228,7 +239,7 @@ class IdleScan:
             F.max(F.when(head, F.col("trail_last")).otherwise(F.col("lead_last"))).alias("tail_last"),
             F.coalesce(F.sum("inner_credited"), F.lit(0)).alias("inner_credited"),
         )
-        w = Window.partitionBy(*USER_DAY).orderBy("grp")
+        w = Window.partitionBy(*DAY_USER).orderBy("grp")
         has_head = F.col("grp") >= 1
         is_last = F.lead("grp").over(w).isNull()
         return g.select(
