@@ -145,21 +145,28 @@ class IdleScan:
         return Window.partitionBy(*self.key).orderBy("ts", "sample_id", "idle")
 
     def labelled_samples(self) -> DataFrame:
-        """Samples with ``c`` (running count of active samples in the bucket) and ``rn`` (position)."""
+        """Samples with ``c`` (running count of active samples in the bucket), ``rn`` and ``pos``.
+
+        ``rn`` is the position in the bucket and ``pos = bucket * 2^40 + rn``
+        orders a user-day's samples as a single long, which keeps every later
+        aggregate on fixed-width values (hash aggregation, no extra sorts).
+        """
         w = self._bucket_order()
         running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return self.samples.withColumn(
+        labelled = self.samples.withColumn(
             "c", F.sum(F.when(F.col("idle"), 0).otherwise(1)).over(running)
         ).withColumn("rn", F.row_number().over(w))
+        return labelled.withColumn("pos", F.shiftleft(F.col("bucket").cast("long"), 40) + F.col("rn"))
 
     def stretches(self) -> DataFrame:
         """One row per (user, day, bucket, c): an active sample and the idle samples after it."""
-        pos = F.struct("ts", "sample_id")
+        idle = F.col("idle")
         return self.labelled_samples().groupBy(*self.key, "c").agg(
             F.count(F.lit(1)).alias("n"),
-            F.sum(F.col("idle").cast("long")).alias("n_idle"),
-            F.min(F.when(F.col("idle"), pos)).alias("idle_first"),
-            F.max(F.when(F.col("idle"), pos)).alias("idle_last"),
+            F.sum(idle.cast("long")).alias("n_idle"),
+            F.min(F.when(idle, F.col("pos"))).alias("idle_first_pos"),
+            F.min(F.when(idle, F.col("ts"))).alias("idle_first_ts"),
+            F.max(F.when(idle, F.col("ts"))).alias("idle_last_ts"),
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
         )
@@ -174,11 +181,13 @@ class IdleScan:
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
             F.coalesce(F.sum(F.when(lead, F.col("n_idle"))), F.lit(0)).alias("lead_n"),
-            F.min(F.when(lead, F.col("idle_first"))).alias("lead_first"),
-            F.max(F.when(lead, F.col("idle_last"))).alias("lead_last"),
+            F.min(F.when(lead, F.col("idle_first_pos"))).alias("lead_first_pos"),
+            F.min(F.when(lead, F.col("idle_first_ts"))).alias("lead_first_ts"),
+            F.max(F.when(lead, F.col("idle_last_ts"))).alias("lead_last_ts"),
             F.max_by("n_idle", "c").alias("last_n_idle"),
-            F.max_by("idle_first", "c").alias("last_idle_first"),
-            F.max_by("idle_last", "c").alias("last_idle_last"),
+            F.max_by("idle_first_pos", "c").alias("last_first_pos"),
+            F.max_by("idle_first_ts", "c").alias("last_first_ts"),
+            F.max_by("idle_last_ts", "c").alias("last_last_ts"),
             F.coalesce(
                 F.sum(F.when(c > 0, _credited(F.col("n_idle"), self.min_run))), F.lit(0)
             ).alias("credited_after_active"),
@@ -192,11 +201,13 @@ class IdleScan:
             "first_ts",
             "last_ts",
             "lead_n",
-            "lead_first",
-            "lead_last",
+            "lead_first_pos",
+            "lead_first_ts",
+            "lead_last_ts",
             trail_n.alias("trail_n"),
-            F.when(head, F.col("last_idle_first")).alias("trail_first"),
-            F.when(head, F.col("last_idle_last")).alias("trail_last"),
+            F.when(head, F.col("last_first_pos")).alias("trail_first_pos"),
+            F.when(head, F.col("last_first_ts")).alias("trail_first_ts"),
+            F.when(head, F.col("last_last_ts")).alias("trail_last_ts"),
             (F.col("credited_after_active") - _credited(trail_n, self.min_run)).alias("inner_credited"),
         )
 
@@ -225,18 +236,26 @@ class IdleScan:
         ``entering`` is the run that ends in the group's active bucket (the
         previous group's open tail plus this bucket's leading idle samples);
         ``final`` is the run still open at the end of the day, on the last
-        group only.
+        group only. Positions and times order the same way within a
+        user-day, so the first sample of a run has both the least ``pos`` and
+        the least ``ts`` among its candidates.
         """
         head = F.col("actives") > 0
+
+        def tail(head_col: str, idle_col: str) -> Column:
+            return F.when(head, F.col(head_col)).otherwise(F.col(idle_col))
+
         g = self.grouped_buckets().groupBy(*USER_DAY, "grp").agg(
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
             F.coalesce(F.max(F.when(head, F.col("lead_n"))), F.lit(0)).alias("head_lead_n"),
-            F.max(F.when(head, F.col("lead_first"))).alias("head_lead_first"),
-            F.max(F.when(head, F.col("lead_last"))).alias("head_lead_last"),
-            F.sum(F.when(head, F.col("trail_n")).otherwise(F.col("n"))).alias("tail_n"),
-            F.min(F.when(head, F.col("trail_first")).otherwise(F.col("lead_first"))).alias("tail_first"),
-            F.max(F.when(head, F.col("trail_last")).otherwise(F.col("lead_last"))).alias("tail_last"),
+            F.max(F.when(head, F.col("lead_first_pos"))).alias("head_lead_first_pos"),
+            F.max(F.when(head, F.col("lead_first_ts"))).alias("head_lead_first_ts"),
+            F.max(F.when(head, F.col("lead_last_ts"))).alias("head_lead_last_ts"),
+            F.sum(tail("trail_n", "n")).alias("tail_n"),
+            F.min(tail("trail_first_pos", "lead_first_pos")).alias("tail_first_pos"),
+            F.min(tail("trail_first_ts", "lead_first_ts")).alias("tail_first_ts"),
+            F.max(tail("trail_last_ts", "lead_last_ts")).alias("tail_last_ts"),
             F.coalesce(F.sum("inner_credited"), F.lit(0)).alias("inner_credited"),
         )
         w = Window.partitionBy(*DAY_USER).orderBy("grp")
@@ -251,15 +270,19 @@ class IdleScan:
             F.when(has_head, F.coalesce(F.lag("tail_n").over(w), F.lit(0)) + F.col("head_lead_n"))
             .otherwise(F.lit(0))
             .alias("entering"),
-            F.when(has_head, F.coalesce(F.lag("tail_first").over(w), F.col("head_lead_first"))).alias(
-                "entering_first"
+            F.when(has_head, F.coalesce(F.lag("tail_first_pos").over(w), F.col("head_lead_first_pos"))).alias(
+                "entering_first_pos"
+            ),
+            F.when(has_head, F.coalesce(F.lag("tail_first_ts").over(w), F.col("head_lead_first_ts"))).alias(
+                "entering_first_ts"
             ),
-            F.when(has_head, F.coalesce(F.col("head_lead_last"), F.lag("tail_last").over(w))).alias(
-                "entering_last"
+            F.when(has_head, F.coalesce(F.col("head_lead_last_ts"), F.lag("tail_last_ts").over(w))).alias(
+                "entering_last_ts"
             ),
             F.when(is_last, F.col("tail_n")).otherwise(F.lit(0)).alias("final"),
-            F.when(is_last, F.col("tail_first")).alias("final_first"),
-            F.when(is_last, F.col("tail_last")).alias("final_last"),
+            F.when(is_last, F.col("tail_first_pos")).alias("final_first_pos"),
+            F.when(is_last, F.col("tail_first_ts")).alias("final_first_ts"),
+            F.when(is_last, F.col("tail_last_ts")).alias("final_last_ts"),
         )
 
     def day_totals(self) -> DataFrame:
@@ -275,30 +298,30 @@ class IdleScan:
         )
 
     def runs(self) -> DataFrame:
-        """Every credited run: ``user_name, work_date, first, last, samples`` (first/last are (ts, sample_id))."""
+        """Every credited run: ``user_name, work_date, first_pos, first_ts, last_ts, samples``."""
         m = self.min_run
         g = self.groups()
+        cols = ["first_pos", "first_ts", "last_ts"]
         entering = g.where(F.col("entering") >= m).select(
             *USER_DAY,
-            F.col("entering_first").alias("first"),
-            F.col("entering_last").alias("last"),
+            *[F.col(f"entering_{c}").alias(c) for c in cols],
             F.col("entering").alias("samples"),
         )
         final = g.where(F.col("final") >= m).select(
             *USER_DAY,
-            F.col("final_first").alias("first"),
-            F.col("final_last").alias("last"),
+            *[F.col(f"final_{c}").alias(c) for c in cols],
             F.col("final").alias("samples"),
         )
-        st = self.stretches()
         actives = F.max("c").over(Window.partitionBy(*self.key))
         inner = (
-            st.withColumn("actives", actives)
+            self.stretches()
+            .withColumn("actives", actives)
             .where((F.col("c") > 0) & (F.col("c") < F.col("actives")) & (F.col("n_idle") >= m))
             .select(
                 *USER_DAY,
-                F.col("idle_first").alias("first"),
-                F.col("idle_last").alias("last"),
+                F.col("idle_first_pos").alias("first_pos"),
+                F.col("idle_first_ts").alias("first_ts"),
+                F.col("idle_last_ts").alias("last_ts"),
                 F.col("n_idle").alias("samples"),
             )
         )
@@ -385,22 +408,20 @@ def idle_runs(
     offset, and a window inside the bucket ranks its runs.
     """
     scan = IdleScan(prepare_samples(raw, start, end), min_run, bucket_seconds)
-    runs = scan.runs().withColumn(
-        "start_bucket", F.floor(second_of_day(F.col("first.ts")) / F.lit(bucket_seconds)).cast("int")
-    )
+    runs = scan.runs().withColumn("start_bucket", F.shiftright(F.col("first_pos"), 40))
     key = USER_DAY + ["start_bucket"]
     counts = runs.groupBy(*key).agg(F.count(F.lit(1)).alias("runs_in_bucket"))
     before = F.sum("runs_in_bucket").over(
-        Window.partitionBy(*USER_DAY).orderBy("start_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*DAY_USER).orderBy("start_bucket").rowsBetween(Window.unboundedPreceding, -1)
     )
     offsets = counts.select(*key, F.coalesce(before, F.lit(0)).alias("offset"))
-    ranked = runs.withColumn("local_no", F.row_number().over(Window.partitionBy(*key).orderBy("first")))
+    ranked = runs.withColumn("local_no", F.row_number().over(Window.partitionBy(*key).orderBy("first_pos")))
     return ranked.join(offsets, key, "inner").select(
         "user_name",
         "work_date",
         (F.col("offset") + F.col("local_no")).cast("int").alias("run_no"),
-        F.col("first.ts").alias("run_start"),
-        F.col("last.ts").alias("run_end"),
+        F.col("first_ts").alias("run_start"),
+        F.col("last_ts").alias("run_end"),
         F.col("samples").cast("long").alias("samples"),
         (F.col("samples") * F.lit(sample_seconds)).cast("long").alias("idle_seconds"),
     )
