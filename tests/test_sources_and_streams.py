@@ -185,3 +185,12 @@ def test_incremental_word_count_matches_batch(spark, scratch):
     got = [tuple(r) for r in incremental.read_word_counts(spark, totals).collect()]
     want = [tuple(r) for r in words.word_count(spark.createDataFrame([(s,) for s in lines_a + lines_b], "line STRING")).collect()]
     assert got == want
+
+
+def test_a_later_file_without_a_needed_column_fails(spark, scratch):
+    logs = os.path.join(scratch, "mixed")
+    _write_log(logs, "usrlog_2024-03-04.csv", _day_rows(dt.date(2024, 3, 4), "a@example.test", "AA", 1))
+    _write_log(logs, "usrlog_2024-03-05.csv", _day_rows(dt.date(2024, 3, 5), "a@example.test", "AA", 9),
+               header="DateTime,user_name,keyboard,host")
+    with pytest.raises(Exception, match="(?i)lack column|header|schema"):
+        activity.daily_summary(files.read_log_directory(spark, logs)).collect()

@@ -11,8 +11,10 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from worktrace.operators import reports
-from worktrace.plans.activity_jobs import summary_table, with_summary
+from pyspark.sql import functions as F
+
+from worktrace.operators import activity, reports
+from worktrace.plans.activity_jobs import samples_table, summary_table, with_summary
 from worktrace.session import scratch_path
 from worktrace.sources.sinks import read_csv_back, write_ordered_csv
 
@@ -53,8 +55,17 @@ def late_counts_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_users_on_day(spark: SparkSession, tables_dir: str, day: _dt.date | str = "2024-04-26") -> DataFrame:
-    """Users who started after 09:30:00 on one day."""
-    return reports.late_users_on_day(summary_table(spark, tables_dir), day)
+    """Users who started after 09:30:00 on one day.
+
+    Only that day's samples are summarized: the day is given to the scan as a
+    plain range on ``date_time``, which the Parquet reader uses to skip data.
+    """
+    d = _dt.date.fromisoformat(day) if isinstance(day, str) else day
+    lo = _dt.datetime.combine(d, _dt.time())
+    raw = samples_table(spark, tables_dir).where(
+        (F.col("date_time") >= F.lit(lo)) & (F.col("date_time") < F.lit(lo + _dt.timedelta(days=1)))
+    )
+    return reports.late_users_on_day(activity.daily_summary(raw), d)
 
 
 def later_than_avg_late(spark: SparkSession, tables_dir: str) -> DataFrame:
