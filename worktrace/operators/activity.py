@@ -40,14 +40,10 @@ bucket rows by (user, day).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worktrace.functions.timecols import (
-    hms_to_seconds,
-    second_of_day,
-    seconds_between,
-)
+from worktrace.functions.timecols import hms_to_seconds
 
 DEFAULT_OFFICE_START = "08:30:00"
 DEFAULT_OFFICE_END = "19:30:00"
@@ -56,18 +52,16 @@ DEFAULT_SAMPLE_SECONDS = 300
 DEFAULT_BUCKET_SECONDS = 300
 
 USER_DAY = ["user_name", "work_date"]
-# Window partition keys with the narrow ones first: the sort before a window
-# compares a fixed-width key prefix, so leading with the date (and bucket)
-# keeps most comparisons off the login text.
-DAY_USER = ["work_date", "user_name"]
 SUMMARY_COLUMNS = ["user_name", "work_date", "start_time", "end_time", "idle_seconds", "working_seconds"]
 
 
-def idle_flag(keyboard: Column | str = "keyboard", mouse: Column | str = "mouse") -> Column:
-    """True exactly when both counters are 0; NULL or any other value means activity."""
-    kb = F.col(keyboard) if isinstance(keyboard, str) else keyboard
-    ms = F.col(mouse) if isinstance(mouse, str) else mouse
-    return F.coalesce(kb == 0, F.lit(False)) & F.coalesce(ms == 0, F.lit(False))
+IDLE_SQL = "coalesce(keyboard = 0, false) AND coalesce(mouse = 0, false)"
+_SOD_SQL = "(hour({c}) * 3600 + minute({c}) * 60 + second({c}))"
+
+
+def idle_flag() -> Column:
+    """True exactly when ``keyboard`` and ``mouse`` are both 0; NULL or any other value means activity."""
+    return F.expr(IDLE_SQL)
 
 
 def with_idle_flag(raw: DataFrame) -> DataFrame:
@@ -85,17 +79,23 @@ def office_hours(
     whole seconds. The time-of-day test is not a range on the stored column,
     so it is applied after the scan; give date ranges as plain comparisons on
     ``date_time`` before calling this to have them pushed into the scan.
+
+    Expressions here and in the scan are written as SQL text: each is handed
+    to Spark in one call, which keeps building the plan cheap.
     """
     lo, hi = hms_to_seconds(start), hms_to_seconds(end)
     # Dropping the fraction leaves the time of day's whole seconds unchanged, so
     # the office-hours test reads the stored value, and the whole-second time is
     # rebuilt once as midnight plus those seconds.
-    sod = second_of_day("date_time")
-    ts = F.timestamp_add("SECOND", sod, F.to_date("date_time").cast("timestamp_ntz"))
-    return (
-        raw.where(F.col("user_name").isNotNull() & F.col("date_time").isNotNull())
-        .where(sod.between(lo, hi))
-        .select("sample_id", "user_name", ts.alias("ts"), "keyboard", "mouse")
+    sod = _SOD_SQL.format(c="date_time")
+    return raw.where(
+        f"user_name IS NOT NULL AND date_time IS NOT NULL AND {sod} BETWEEN {lo} AND {hi}"
+    ).selectExpr(
+        "sample_id",
+        "user_name",
+        f"timestampadd(SECOND, {sod}, CAST(to_date(date_time) AS TIMESTAMP_NTZ)) AS ts",
+        "keyboard",
+        "mouse",
     )
 
 
@@ -107,18 +107,22 @@ def prepare_samples(
     ``sod`` is the time of day in seconds, kept so that later steps need not
     take the timestamp apart again.
     """
-    return office_hours(raw, start, end).select(
+    return office_hours(raw, start, end).selectExpr(
         "user_name",
-        F.to_date("ts").alias("work_date"),
+        "to_date(ts) AS work_date",
         "ts",
         "sample_id",
-        idle_flag().alias("idle"),
-        second_of_day("ts").alias("sod"),
+        f"{IDLE_SQL} AS idle",
+        f"{_SOD_SQL.format(c='ts')} AS sod",
     )
 
 
-def _credited(n: Column, min_run: int) -> Column:
-    return F.when(n >= min_run, n).otherwise(F.lit(0))
+def _credited(n: str, min_run: int) -> str:
+    return f"(CASE WHEN {n} >= {min_run} THEN {n} ELSE 0 END)"
+
+
+def _exprs(*texts: str) -> list[Column]:
+    return [F.expr(t) for t in texts]
 
 
 class IdleScan:
@@ -137,12 +141,16 @@ class IdleScan:
         self.min_run = min_run
         self.bucket_seconds = bucket_seconds
         self.key = ["work_date", "bucket", "user_name"]
-        sod = F.col("sod") if "sod" in samples.columns else second_of_day("ts")
-        self.samples = samples.withColumn("bucket", (sod / F.lit(bucket_seconds)).cast("int"))
+        sod = "sod" if "sod" in samples.columns else _SOD_SQL.format(c="ts")
+        self.samples = samples.selectExpr(
+            "user_name", "work_date", "ts", "sample_id", "idle", f"CAST({sod} DIV {bucket_seconds} AS INT) AS bucket"
+        )
 
-    # Level 1: one window per (user, day, bucket).
-    def _bucket_order(self) -> Window:
-        return Window.partitionBy(*self.key).orderBy("ts", "sample_id", "idle")
+    # Level 1: one window per (user, day, bucket). Window keys list the narrow
+    # columns first: the sort before a window compares a fixed-width key
+    # prefix, so leading with the date and bucket keeps most comparisons off
+    # the login text.
+    _BUCKET = "PARTITION BY work_date, bucket, user_name ORDER BY ts, sample_id, idle"
 
     def labelled_samples(self) -> DataFrame:
         """Samples with ``c`` (running count of active samples in the bucket), ``rn`` and ``pos``.
@@ -151,50 +159,49 @@ class IdleScan:
         orders a user-day's samples as a single long, which keeps every later
         aggregate on fixed-width values (hash aggregation, no extra sorts).
         """
-        w = self._bucket_order()
-        running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        labelled = self.samples.withColumn(
-            "c", F.sum(F.when(F.col("idle"), 0).otherwise(1)).over(running)
-        ).withColumn("rn", F.row_number().over(w))
-        return labelled.withColumn("pos", F.shiftleft(F.col("bucket").cast("long"), 40) + F.col("rn"))
+        w = self._BUCKET
+        return self.samples.selectExpr(
+            "*",
+            f"sum(CASE WHEN idle THEN 0 ELSE 1 END) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c",
+            f"row_number() OVER ({w}) AS rn",
+        ).selectExpr("*", "shiftleft(CAST(bucket AS BIGINT), 40) + rn AS pos")
 
     def stretches(self) -> DataFrame:
         """One row per (user, day, bucket, c): an active sample and the idle samples after it."""
-        idle = F.col("idle")
         return self.labelled_samples().groupBy(*self.key, "c").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(idle.cast("long")).alias("n_idle"),
-            F.min(F.when(idle, F.col("pos"))).alias("idle_first_pos"),
-            F.min(F.when(idle, F.col("ts"))).alias("idle_first_ts"),
-            F.max(F.when(idle, F.col("ts"))).alias("idle_last_ts"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
+            *_exprs(
+                "count(1) AS n",
+                "sum(CAST(idle AS BIGINT)) AS n_idle",
+                "min(CASE WHEN idle THEN pos END) AS idle_first_pos",
+                "min(CASE WHEN idle THEN ts END) AS idle_first_ts",
+                "max(CASE WHEN idle THEN ts END) AS idle_last_ts",
+                "min(ts) AS first_ts",
+                "max(ts) AS last_ts",
+            )
         )
 
     def buckets(self) -> DataFrame:
         """One narrow row per (user, day, bucket) describing its idle stretches."""
-        c = F.col("c")
-        lead = c == 0
+        m = self.min_run
         agg = self.stretches().groupBy(*self.key).agg(
-            F.max("c").alias("actives"),
-            F.sum("n").alias("n"),
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.coalesce(F.sum(F.when(lead, F.col("n_idle"))), F.lit(0)).alias("lead_n"),
-            F.min(F.when(lead, F.col("idle_first_pos"))).alias("lead_first_pos"),
-            F.min(F.when(lead, F.col("idle_first_ts"))).alias("lead_first_ts"),
-            F.max(F.when(lead, F.col("idle_last_ts"))).alias("lead_last_ts"),
-            F.max_by("n_idle", "c").alias("last_n_idle"),
-            F.max_by("idle_first_pos", "c").alias("last_first_pos"),
-            F.max_by("idle_first_ts", "c").alias("last_first_ts"),
-            F.max_by("idle_last_ts", "c").alias("last_last_ts"),
-            F.coalesce(
-                F.sum(F.when(c > 0, _credited(F.col("n_idle"), self.min_run))), F.lit(0)
-            ).alias("credited_after_active"),
+            *_exprs(
+                "max(c) AS actives",
+                "sum(n) AS n",
+                "min(first_ts) AS first_ts",
+                "max(last_ts) AS last_ts",
+                "coalesce(sum(CASE WHEN c = 0 THEN n_idle END), 0) AS lead_n",
+                "min(CASE WHEN c = 0 THEN idle_first_pos END) AS lead_first_pos",
+                "min(CASE WHEN c = 0 THEN idle_first_ts END) AS lead_first_ts",
+                "max(CASE WHEN c = 0 THEN idle_last_ts END) AS lead_last_ts",
+                "max_by(n_idle, c) AS last_n_idle",
+                "max_by(idle_first_pos, c) AS last_first_pos",
+                "max_by(idle_first_ts, c) AS last_first_ts",
+                "max_by(idle_last_ts, c) AS last_last_ts",
+                f"coalesce(sum(CASE WHEN c > 0 THEN {_credited('n_idle', m)} END), 0) AS credited_after_active",
+            )
         )
-        head = F.col("actives") > 0
-        trail_n = F.when(head, F.col("last_n_idle")).otherwise(F.lit(0))
-        return agg.select(
+        trail_n = "CASE WHEN actives > 0 THEN last_n_idle ELSE 0 END"
+        return agg.selectExpr(
             *self.key,
             "actives",
             "n",
@@ -204,31 +211,32 @@ class IdleScan:
             "lead_first_pos",
             "lead_first_ts",
             "lead_last_ts",
-            trail_n.alias("trail_n"),
-            F.when(head, F.col("last_first_pos")).alias("trail_first_pos"),
-            F.when(head, F.col("last_first_ts")).alias("trail_first_ts"),
-            F.when(head, F.col("last_last_ts")).alias("trail_last_ts"),
-            (F.col("credited_after_active") - _credited(trail_n, self.min_run)).alias("inner_credited"),
+            f"{trail_n} AS trail_n",
+            "CASE WHEN actives > 0 THEN last_first_pos END AS trail_first_pos",
+            "CASE WHEN actives > 0 THEN last_first_ts END AS trail_first_ts",
+            "CASE WHEN actives > 0 THEN last_last_ts END AS trail_last_ts",
+            f"credited_after_active - {_credited(trail_n, m)} AS inner_credited",
         )
 
     # Level 2: bounded number of bucket rows per (user, day).
+    _DAY = "PARTITION BY work_date, user_name"
+    _RUNNING = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+
     def grouped_buckets(self) -> DataFrame:
         """Bucket rows with ``grp`` (count of active buckets so far) and ``carry_in``.
 
         ``carry_in`` is the length of the idle run still open when the bucket
         begins, which the bucket's leading idle samples continue.
         """
-        head = F.col("actives") > 0
-        w = Window.partitionBy(*DAY_USER).orderBy("bucket")
-        b = self.buckets().withColumn(
-            "grp", F.sum(head.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        d, r = self._DAY, self._RUNNING
+        b = self.buckets().selectExpr(
+            "*", f"sum(CASE WHEN actives > 0 THEN 1 ELSE 0 END) OVER ({d} ORDER BY bucket {r}) AS grp"
         )
-        wg = Window.partitionBy(*DAY_USER, "grp").orderBy("bucket").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
+        b = b.selectExpr(
+            "*",
+            f"sum(CASE WHEN actives > 0 THEN trail_n ELSE n END) OVER ({d}, grp ORDER BY bucket {r}) AS carry_out",
         )
-        carry_out = F.sum(F.when(head, F.col("trail_n")).otherwise(F.col("n"))).over(wg)
-        b = b.withColumn("carry_out", carry_out)
-        return b.withColumn("carry_in", F.lag("carry_out", 1, 0).over(w))
+        return b.selectExpr("*", f"lag(carry_out, 1, 0) OVER ({d} ORDER BY bucket) AS carry_in")
 
     def groups(self) -> DataFrame:
         """One row per (user, day, grp): an active bucket and the all-idle buckets after it.
@@ -240,105 +248,118 @@ class IdleScan:
         user-day, so the first sample of a run has both the least ``pos`` and
         the least ``ts`` among its candidates.
         """
-        head = F.col("actives") > 0
 
-        def tail(head_col: str, idle_col: str) -> Column:
-            return F.when(head, F.col(head_col)).otherwise(F.col(idle_col))
+        def tail(head_col: str, idle_col: str) -> str:
+            return f"CASE WHEN actives > 0 THEN {head_col} ELSE {idle_col} END"
 
         g = self.grouped_buckets().groupBy(*USER_DAY, "grp").agg(
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.coalesce(F.max(F.when(head, F.col("lead_n"))), F.lit(0)).alias("head_lead_n"),
-            F.max(F.when(head, F.col("lead_first_pos"))).alias("head_lead_first_pos"),
-            F.max(F.when(head, F.col("lead_first_ts"))).alias("head_lead_first_ts"),
-            F.max(F.when(head, F.col("lead_last_ts"))).alias("head_lead_last_ts"),
-            F.sum(tail("trail_n", "n")).alias("tail_n"),
-            F.min(tail("trail_first_pos", "lead_first_pos")).alias("tail_first_pos"),
-            F.min(tail("trail_first_ts", "lead_first_ts")).alias("tail_first_ts"),
-            F.max(tail("trail_last_ts", "lead_last_ts")).alias("tail_last_ts"),
-            F.coalesce(F.sum("inner_credited"), F.lit(0)).alias("inner_credited"),
+            *_exprs(
+                "min(first_ts) AS first_ts",
+                "max(last_ts) AS last_ts",
+                "coalesce(max(CASE WHEN actives > 0 THEN lead_n END), 0) AS head_lead_n",
+                "max(CASE WHEN actives > 0 THEN lead_first_pos END) AS head_lead_first_pos",
+                "max(CASE WHEN actives > 0 THEN lead_first_ts END) AS head_lead_first_ts",
+                "max(CASE WHEN actives > 0 THEN lead_last_ts END) AS head_lead_last_ts",
+                f"sum({tail('trail_n', 'n')}) AS tail_n",
+                f"min({tail('trail_first_pos', 'lead_first_pos')}) AS tail_first_pos",
+                f"min({tail('trail_first_ts', 'lead_first_ts')}) AS tail_first_ts",
+                f"max({tail('trail_last_ts', 'lead_last_ts')}) AS tail_last_ts",
+                "coalesce(sum(inner_credited), 0) AS inner_credited",
+            )
         )
-        w = Window.partitionBy(*DAY_USER).orderBy("grp")
-        has_head = F.col("grp") >= 1
-        is_last = F.lead("grp").over(w).isNull()
-        return g.select(
+        w = f"OVER ({self._DAY} ORDER BY grp)"
+        staged = g.selectExpr(
             *USER_DAY,
             "grp",
             "first_ts",
             "last_ts",
             "inner_credited",
-            F.when(has_head, F.coalesce(F.lag("tail_n").over(w), F.lit(0)) + F.col("head_lead_n"))
-            .otherwise(F.lit(0))
-            .alias("entering"),
-            F.when(has_head, F.coalesce(F.lag("tail_first_pos").over(w), F.col("head_lead_first_pos"))).alias(
-                "entering_first_pos"
-            ),
-            F.when(has_head, F.coalesce(F.lag("tail_first_ts").over(w), F.col("head_lead_first_ts"))).alias(
-                "entering_first_ts"
-            ),
-            F.when(has_head, F.coalesce(F.col("head_lead_last_ts"), F.lag("tail_last_ts").over(w))).alias(
-                "entering_last_ts"
-            ),
-            F.when(is_last, F.col("tail_n")).otherwise(F.lit(0)).alias("final"),
-            F.when(is_last, F.col("tail_first_pos")).alias("final_first_pos"),
-            F.when(is_last, F.col("tail_first_ts")).alias("final_first_ts"),
-            F.when(is_last, F.col("tail_last_ts")).alias("final_last_ts"),
+            "tail_n",
+            "tail_first_pos",
+            "tail_first_ts",
+            "tail_last_ts",
+            f"CASE WHEN grp >= 1 THEN coalesce(lag(tail_n) {w}, 0) + head_lead_n ELSE 0 END AS entering",
+            f"CASE WHEN grp >= 1 THEN coalesce(lag(tail_first_pos) {w}, head_lead_first_pos) END AS entering_first_pos",
+            f"CASE WHEN grp >= 1 THEN coalesce(lag(tail_first_ts) {w}, head_lead_first_ts) END AS entering_first_ts",
+            f"CASE WHEN grp >= 1 THEN coalesce(head_lead_last_ts, lag(tail_last_ts) {w}) END AS entering_last_ts",
+            f"lead(grp) {w} IS NULL AS is_last",
+        )
+        return staged.selectExpr(
+            *USER_DAY,
+            "grp",
+            "first_ts",
+            "last_ts",
+            "inner_credited",
+            "entering",
+            "entering_first_pos",
+            "entering_first_ts",
+            "entering_last_ts",
+            "CASE WHEN is_last THEN tail_n ELSE 0 END AS final",
+            "CASE WHEN is_last THEN tail_first_pos END AS final_first_pos",
+            "CASE WHEN is_last THEN tail_first_ts END AS final_first_ts",
+            "CASE WHEN is_last THEN tail_last_ts END AS final_last_ts",
         )
 
     def day_totals(self) -> DataFrame:
         """Per (user, day): first and last sample, credited idle samples and the length of the closing run."""
         m = self.min_run
+        credited = f"{_credited('entering', m)} + inner_credited + {_credited('final', m)}"
         return self.groups().groupBy(*USER_DAY).agg(
-            F.min("first_ts").alias("start_time"),
-            F.max("last_ts").alias("end_time"),
-            F.sum(
-                _credited(F.col("entering"), m) + F.col("inner_credited") + _credited(F.col("final"), m)
-            ).alias("idle_samples"),
-            F.sum("final").alias("final_run"),
+            *_exprs(
+                "min(first_ts) AS start_time",
+                "max(last_ts) AS end_time",
+                f"sum({credited}) AS idle_samples",
+                "sum(final) AS final_run",
+            )
         )
 
     def runs(self) -> DataFrame:
         """Every credited run: ``user_name, work_date, first_pos, first_ts, last_ts, samples``."""
         m = self.min_run
         g = self.groups()
-        cols = ["first_pos", "first_ts", "last_ts"]
-        entering = g.where(F.col("entering") >= m).select(
+        entering = g.where(f"entering >= {m}").selectExpr(
             *USER_DAY,
-            *[F.col(f"entering_{c}").alias(c) for c in cols],
-            F.col("entering").alias("samples"),
+            "entering_first_pos AS first_pos",
+            "entering_first_ts AS first_ts",
+            "entering_last_ts AS last_ts",
+            "entering AS samples",
         )
-        final = g.where(F.col("final") >= m).select(
+        final = g.where(f"final >= {m}").selectExpr(
             *USER_DAY,
-            *[F.col(f"final_{c}").alias(c) for c in cols],
-            F.col("final").alias("samples"),
+            "final_first_pos AS first_pos",
+            "final_first_ts AS first_ts",
+            "final_last_ts AS last_ts",
+            "final AS samples",
         )
-        actives = F.max("c").over(Window.partitionBy(*self.key))
         inner = (
             self.stretches()
-            .withColumn("actives", actives)
-            .where((F.col("c") > 0) & (F.col("c") < F.col("actives")) & (F.col("n_idle") >= m))
-            .select(
+            .selectExpr("*", "max(c) OVER (PARTITION BY work_date, bucket, user_name) AS actives")
+            .where(f"c > 0 AND c < actives AND n_idle >= {m}")
+            .selectExpr(
                 *USER_DAY,
-                F.col("idle_first_pos").alias("first_pos"),
-                F.col("idle_first_ts").alias("first_ts"),
-                F.col("idle_last_ts").alias("last_ts"),
-                F.col("n_idle").alias("samples"),
+                "idle_first_pos AS first_pos",
+                "idle_first_ts AS first_ts",
+                "idle_last_ts AS last_ts",
+                "n_idle AS samples",
             )
         )
         return entering.unionByName(final).unionByName(inner)
 
     def streaks(self) -> DataFrame:
         """Per sample: ``k``, the number of consecutive idle samples ending at it within its user-day."""
-        w = self._bucket_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        s = self.labelled_samples()
-        last_active = F.max(F.when(~F.col("idle"), F.col("rn"))).over(w)
-        s = s.withColumn("k_local", F.when(F.col("idle"), F.col("rn") - F.coalesce(last_active, F.lit(0))).otherwise(0))
+        s = self.labelled_samples().selectExpr(
+            "*",
+            f"CASE WHEN idle THEN rn - coalesce(max(CASE WHEN NOT idle THEN rn END) OVER "
+            f"({self._BUCKET} {self._RUNNING}), 0) ELSE 0 END AS k_local",
+        )
         carry = self.grouped_buckets().select(*self.key, "carry_in")
-        joined = s.join(carry, self.key, "inner")
-        k = F.when(
-            F.col("idle") & (F.col("c") == 0), F.col("k_local") + F.col("carry_in")
-        ).otherwise(F.col("k_local"))
-        return joined.select("sample_id", "user_name", "work_date", "ts", k.cast("long").alias("k"))
+        return s.join(carry, self.key, "inner").selectExpr(
+            "sample_id",
+            "user_name",
+            "work_date",
+            "ts",
+            "CAST(CASE WHEN idle AND c = 0 THEN k_local + carry_in ELSE k_local END AS BIGINT) AS k",
+        )
 
 
 def summarize(
@@ -350,18 +371,21 @@ def summarize(
 ) -> DataFrame:
     """Daily summary from prepared samples (see :func:`prepare_samples`)."""
     t = IdleScan(samples, min_run, bucket_seconds).day_totals()
-    idle = F.col("idle_samples") * F.lit(sample_seconds)
+    idle = f"idle_samples * {sample_seconds}"
     if lagged:
-        fr = F.col("final_run")
-        dropped = F.when(fr == min_run, F.lit(min_run)).when(fr > min_run, F.lit(1)).otherwise(F.lit(0))
-        idle = idle - dropped * F.lit(sample_seconds)
-    return t.select(
+        dropped = f"CASE WHEN final_run = {min_run} THEN {min_run} WHEN final_run > {min_run} THEN 1 ELSE 0 END"
+        idle = f"({idle} - ({dropped}) * {sample_seconds})"
+    span = (
+        "(datediff(to_date(end_time), to_date(start_time)) * 86400 "
+        f"+ {_SOD_SQL.format(c='end_time')} - {_SOD_SQL.format(c='start_time')})"
+    )
+    return t.selectExpr(
         "user_name",
         "work_date",
         "start_time",
         "end_time",
-        idle.cast("long").alias("idle_seconds"),
-        (seconds_between("start_time", "end_time") - idle).cast("long").alias("working_seconds"),
+        f"CAST({idle} AS BIGINT) AS idle_seconds",
+        f"CAST({span} - {idle} AS BIGINT) AS working_seconds",
     )
 
 
@@ -408,20 +432,26 @@ def idle_runs(
     offset, and a window inside the bucket ranks its runs.
     """
     scan = IdleScan(prepare_samples(raw, start, end), min_run, bucket_seconds)
-    runs = scan.runs().withColumn("start_bucket", F.shiftright(F.col("first_pos"), 40))
+    runs = scan.runs().selectExpr("*", "shiftright(first_pos, 40) AS start_bucket")
     key = USER_DAY + ["start_bucket"]
-    counts = runs.groupBy(*key).agg(F.count(F.lit(1)).alias("runs_in_bucket"))
-    before = F.sum("runs_in_bucket").over(
-        Window.partitionBy(*DAY_USER).orderBy("start_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        runs.groupBy(*key)
+        .agg(F.expr("count(1) AS runs_in_bucket"))
+        .selectExpr(
+            *key,
+            "coalesce(sum(runs_in_bucket) OVER (PARTITION BY work_date, user_name ORDER BY start_bucket "
+            "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS offset",
+        )
+    )
+    ranked = runs.selectExpr(
+        "*", "row_number() OVER (PARTITION BY work_date, user_name, start_bucket ORDER BY first_pos) AS local_no"
     )
-    offsets = counts.select(*key, F.coalesce(before, F.lit(0)).alias("offset"))
-    ranked = runs.withColumn("local_no", F.row_number().over(Window.partitionBy(*key).orderBy("first_pos")))
-    return ranked.join(offsets, key, "inner").select(
+    return ranked.join(offsets, key, "inner").selectExpr(
         "user_name",
         "work_date",
-        (F.col("offset") + F.col("local_no")).cast("int").alias("run_no"),
-        F.col("first_ts").alias("run_start"),
-        F.col("last_ts").alias("run_end"),
-        F.col("samples").cast("long").alias("samples"),
-        (F.col("samples") * F.lit(sample_seconds)).cast("long").alias("idle_seconds"),
+        "CAST(offset + local_no AS INT) AS run_no",
+        "first_ts AS run_start",
+        "last_ts AS run_end",
+        "CAST(samples AS BIGINT) AS samples",
+        f"CAST(samples * {sample_seconds} AS BIGINT) AS idle_seconds",
     )
