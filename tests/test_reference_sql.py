@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import decimal
 import math
 import os
@@ -12,6 +11,7 @@ import pytest
 
 from worktrace.plans import activity_jobs as A
 from worktrace.plans import export_jobs as X
+from worktrace.plans import operator_jobs as O
 from worktrace.plans import report_jobs as R
 from worktrace.plans import text_jobs as T
 
@@ -71,6 +71,22 @@ CASES = [
     (T.scan_delimited, T.SCAN_DELIMITED_SQL),
     (T.external_table, T.EXTERNAL_TABLE_SQL),
     (T.people_rows, T.PEOPLE_ETL_SQL),
+    (O.scan_table, O.SCAN_TABLE_SQL),
+    (O.sql_query, O.SQL_QUERY_SQL),
+    (O.project_columns, O.PROJECT_COLUMNS_SQL),
+    (O.drop_columns, O.DROP_COLUMNS_SQL),
+    (O.join_user_metrics, O.JOIN_USER_METRICS_SQL),
+    (O.compare_to_mean, O.COMPARE_TO_MEAN_SQL),
+    (O.first_last_seen, O.FIRST_LAST_SEEN_SQL),
+    (O.idle_time, O.IDLE_TIME_SQL),
+    (O.idle_time_lagged, O.IDLE_TIME_LAGGED_SQL),
+    (O.working_time, O.WORKING_TIME_SQL),
+    (O.sort_by_time, O.SORT_BY_TIME_SQL),
+    (O.limit_rows, O.LIMIT_ROWS_SQL),
+    (O.decimal_hours_job, O.DECIMAL_HOURS_SQL),
+    (O.enrich_minutes, X.BULK_INGEST_SQL),
+    (O.full_name, O.FULL_NAME_SQL),
+    (O.sink_csv_single, A.DAILY_SUMMARY_SQL),
 ]
 
 
@@ -119,4 +135,3 @@ def test_flagship_scale_check(spark, data_dir):
     rows = R.users_above_avg_working(spark, os.path.join(data_dir, "sf0.001")).collect()
     want = _duck(os.path.join(data_dir, "sf0.001")).execute(R.USERS_ABOVE_AVG_WORKING_SQL).fetchall()
     assert sorted(r[0] for r in rows) == sorted(r[0] for r in want)
-    assert isinstance(dt.date.today(), dt.date)
