@@ -18,24 +18,28 @@ How it runs
 -----------
 A plain window over (user, day) would put every sample of a login into one
 task, and a shared kiosk login can hold a large share of all rows. The scan is
-therefore split in two levels, both expressed with windows and grouped
-aggregates:
-
-1. Samples are cut into time buckets of ``bucket_seconds`` per (user, day).
-   Inside a bucket a running count of active samples, ``c``, labels each idle
-   sample with the stretch it belongs to; grouping by ``c`` gives the idle
-   stretches of the bucket: the leading one (``c == 0``), the trailing one
-   (``c`` at its maximum) and complete inner ones, which can be credited at
-   once. A bucket holds at most ``bucket_seconds`` worth of samples whatever
-   the size of the login, so no task holds a whole hot user-day.
-2. Per (user, day) only one narrow row per bucket remains, at most
-   ``86400 / bucket_seconds`` of them, whatever the data volume. A second
+therefore split, and every step is a window or a grouped aggregate:
+
+0. Copies of a sample (re-sent rows: same user, time, id and flag) collapse
+   into one row with a weight. The count is combined inside each partition
+   before its shuffle, so a huge group of copies costs one row per partition.
+1. Weighted samples are cut into time buckets of ``bucket_seconds`` (60 by
+   default) per (user, day). Inside a bucket a running count of active
+   samples, ``c``, labels each idle sample with the stretch it belongs to;
+   grouping by ``c`` gives the bucket's idle stretches: the leading one
+   (``c == 0``), the trailing one (``c`` at its maximum) and complete inner
+   ones, which are credited at once. A bucket holds one minute of one login,
+   however large the login, so no task holds a whole hot user-day.
+2. Per (user, day) one narrow row per bucket remains, at most
+   ``86400 / bucket_seconds`` of them whatever the data volume. A second
    window links the trailing stretch of one bucket through all-idle buckets to
-   the leading stretch of the next bucket that has activity, which closes
-   the runs that cross bucket borders.
+   the leading stretch of the next bucket with activity, which closes the
+   runs that cross bucket borders.
 
-The whole computation takes two shuffles: samples by (user, day, bucket) and
-bucket rows by (user, day).
+The summary takes three shuffles: copies by sample, weighted samples by
+(date, bucket, user) and bucket rows by (date, user). For a login sampled
+every 300 s a bucket holds about one sample, so the bucket rows are about as
+many as the samples but much narrower.
 """
 
 from __future__ import annotations
@@ -49,7 +53,7 @@ DEFAULT_OFFICE_START = "08:30:00"
 DEFAULT_OFFICE_END = "19:30:00"
 DEFAULT_MIN_RUN = 5
 DEFAULT_SAMPLE_SECONDS = 300
-DEFAULT_BUCKET_SECONDS = 300
+DEFAULT_BUCKET_SECONDS = 60
 
 USER_DAY = ["user_name", "work_date"]
 SUMMARY_COLUMNS = ["user_name", "work_date", "start_time", "end_time", "idle_seconds", "working_seconds"]
@@ -141,9 +145,13 @@ class IdleScan:
         self.min_run = min_run
         self.bucket_seconds = bucket_seconds
         self.key = ["work_date", "bucket", "user_name"]
-        sod = "sod" if "sod" in samples.columns else _SOD_SQL.format(c="ts")
-        self.samples = samples.selectExpr(
-            "user_name", "work_date", "ts", "sample_id", "idle", f"CAST({sod} DIV {bucket_seconds} AS INT) AS bucket"
+        # Level 0: copies of a sample (same user, time, id and flag) collapse
+        # into one row with a weight ``w``. The count is combined inside every
+        # partition before the shuffle, so even a huge group of re-sent copies
+        # costs one row per partition; the scan below counts weights.
+        weighted = samples.groupBy("work_date", "user_name", "ts", "sample_id", "idle").agg(F.expr("count(1) AS w"))
+        self.samples = weighted.selectExpr(
+            "*", f"CAST({_SOD_SQL.format(c='ts')} DIV {bucket_seconds} AS INT) AS bucket"
         )
 
     # Level 1: one window per (user, day, bucket). Window keys list the narrow
@@ -153,7 +161,7 @@ class IdleScan:
     _BUCKET = "PARTITION BY work_date, bucket, user_name ORDER BY ts, sample_id, idle"
 
     def labelled_samples(self) -> DataFrame:
-        """Samples with ``c`` (running count of active samples in the bucket), ``rn`` and ``pos``.
+        """Weighted samples with ``c`` (running count of active samples in the bucket), ``rn`` and ``pos``.
 
         ``rn`` is the position in the bucket and ``pos = bucket * 2^40 + rn``
         orders a user-day's samples as a single long, which keeps every later
@@ -170,8 +178,8 @@ class IdleScan:
         """One row per (user, day, bucket, c): an active sample and the idle samples after it."""
         return self.labelled_samples().groupBy(*self.key, "c").agg(
             *_exprs(
-                "count(1) AS n",
-                "sum(CAST(idle AS BIGINT)) AS n_idle",
+                "sum(w) AS n",
+                "sum(CASE WHEN idle THEN w ELSE 0 END) AS n_idle",
                 "min(CASE WHEN idle THEN pos END) AS idle_first_pos",
                 "min(CASE WHEN idle THEN ts END) AS idle_first_ts",
                 "max(CASE WHEN idle THEN ts END) AS idle_last_ts",
@@ -346,11 +354,19 @@ class IdleScan:
         return entering.unionByName(final).unionByName(inner)
 
     def streaks(self) -> DataFrame:
-        """Per sample: ``k``, the number of consecutive idle samples ending at it within its user-day."""
+        """Per sample row: ``k``, the number of consecutive idle samples ending at it within its user-day.
+
+        A weighted row stands for ``w`` identical samples in a row; it is
+        expanded back here, the copies of an idle sample taking consecutive
+        counts.
+        """
+        running = f"OVER ({self._BUCKET} {self._RUNNING})"
         s = self.labelled_samples().selectExpr(
+            "*", f"sum(CASE WHEN idle THEN w ELSE 0 END) {running} AS idle_weight"
+        ).selectExpr(
             "*",
-            f"CASE WHEN idle THEN rn - coalesce(max(CASE WHEN NOT idle THEN rn END) OVER "
-            f"({self._BUCKET} {self._RUNNING}), 0) ELSE 0 END AS k_local",
+            f"CASE WHEN idle THEN idle_weight - coalesce(max(CASE WHEN NOT idle THEN idle_weight END) {running}, 0) "
+            "ELSE 0 END AS k_local",
         )
         carry = self.grouped_buckets().select(*self.key, "carry_in")
         return s.join(carry, self.key, "inner").selectExpr(
@@ -358,8 +374,10 @@ class IdleScan:
             "user_name",
             "work_date",
             "ts",
-            "CAST(CASE WHEN idle AND c = 0 THEN k_local + carry_in ELSE k_local END AS BIGINT) AS k",
-        )
+            "CASE WHEN NOT idle THEN array_repeat(CAST(0 AS BIGINT), CAST(w AS INT)) "
+            "ELSE sequence(CAST(k_local + CASE WHEN c = 0 THEN carry_in ELSE 0 END - w + 1 AS BIGINT), "
+            "CAST(k_local + CASE WHEN c = 0 THEN carry_in ELSE 0 END AS BIGINT)) END AS ks",
+        ).selectExpr("sample_id", "user_name", "work_date", "ts", "explode(ks) AS k")
 
 
 def summarize(
