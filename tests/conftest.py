@@ -7,13 +7,10 @@ environment variable.
 from __future__ import annotations
 
 import os
-import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from worktrace.session import build_session  # noqa: E402
+from worktrace.session import build_session
 
 
 @pytest.fixture(scope="session")
