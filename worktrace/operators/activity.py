@@ -44,6 +44,8 @@ many as the samples but much narrower.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -129,6 +131,20 @@ def _exprs(*texts: str) -> list[Column]:
     return [F.expr(t) for t in texts]
 
 
+def _stage(method):
+    """Build a scan stage once per scan, so results that read a stage twice
+    (runs read both stretches and groups) plan one identical subtree whose
+    shuffle Spark reuses."""
+
+    @functools.wraps(method)
+    def cached(self):
+        if method.__name__ not in self._built:
+            self._built[method.__name__] = method(self)
+        return self._built[method.__name__]
+
+    return cached
+
+
 class IdleScan:
     """The two-level idle scan over prepared samples; build once, read several results."""
 
@@ -153,6 +169,7 @@ class IdleScan:
         self.samples = weighted.selectExpr(
             "*", f"CAST({_SOD_SQL.format(c='ts')} DIV {bucket_seconds} AS INT) AS bucket"
         )
+        self._built: dict[str, DataFrame] = {}
 
     # Level 1: one window per (user, day, bucket). Window keys list the narrow
     # columns first: the sort before a window compares a fixed-width key
@@ -160,6 +177,7 @@ class IdleScan:
     # the login text.
     _BUCKET = "PARTITION BY work_date, bucket, user_name ORDER BY ts, sample_id, idle"
 
+    @_stage
     def labelled_samples(self) -> DataFrame:
         """Weighted samples with ``c`` (running count of active samples in the bucket), ``rn`` and ``pos``.
 
@@ -174,6 +192,7 @@ class IdleScan:
             f"row_number() OVER ({w}) AS rn",
         ).selectExpr("*", "shiftleft(CAST(bucket AS BIGINT), 40) + rn AS pos")
 
+    @_stage
     def stretches(self) -> DataFrame:
         """One row per (user, day, bucket, c): an active sample and the idle samples after it."""
         return self.labelled_samples().groupBy(*self.key, "c").agg(
@@ -188,6 +207,7 @@ class IdleScan:
             )
         )
 
+    @_stage
     def buckets(self) -> DataFrame:
         """One narrow row per (user, day, bucket) describing its idle stretches."""
         m = self.min_run
@@ -230,6 +250,7 @@ class IdleScan:
     _DAY = "PARTITION BY work_date, user_name"
     _RUNNING = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
+    @_stage
     def grouped_buckets(self) -> DataFrame:
         """Bucket rows with ``grp`` (count of active buckets so far) and ``carry_in``.
 
@@ -246,6 +267,7 @@ class IdleScan:
         )
         return b.selectExpr("*", f"lag(carry_out, 1, 0) OVER ({d} ORDER BY bucket) AS carry_in")
 
+    @_stage
     def groups(self) -> DataFrame:
         """One row per (user, day, grp): an active bucket and the all-idle buckets after it.
 
