@@ -73,18 +73,19 @@ def test_ordered_csv_keeps_rank_order(spark, scratch):
     assert lines[1:] == [f"{u},{v}" for v, u in want]
 
 
-def test_text_job_replaces_its_output(spark, scratch):
+def test_text_job_output_is_the_latest_run(spark, scratch):
     src = os.path.join(scratch, "notes")
     os.makedirs(src)
     with open(os.path.join(src, "a.txt"), "w", encoding="utf-8") as f:
         f.write("one\n\ntwo two\none\n")
     out = os.path.join(scratch, "copy")
-    text_jobs.text_job(spark, src, out)
-    text_jobs.text_job(spark, src, out)
-    got = sorted(r.value for r in spark.read.text(out).collect())
+    first = text_jobs.text_job(spark, src, out)
+    second = text_jobs.text_job(spark, src, out)
+    assert first != second and os.path.isdir(first.replace("file:", ""))
+    got = sorted(r.line for r in text_jobs.read_text_job_output(spark, out).collect())
     assert got == sorted(["one", "", "two two", "one"])
     text_jobs.text_job(spark, src, out, transform=lambda df: df.where("value != ''"))
-    assert spark.read.text(out).count() == 3
+    assert text_jobs.read_text_job_output(spark, out).count() == 3
 
 
 def test_jdbc_import_export_and_append(spark, scratch):

@@ -59,6 +59,10 @@ DEFAULT_BUCKET_SECONDS = 60
 
 USER_DAY = ["user_name", "work_date"]
 SUMMARY_COLUMNS = ["user_name", "work_date", "start_time", "end_time", "idle_seconds", "working_seconds"]
+SUMMARY_DDL = (
+    "user_name STRING, work_date DATE, start_time TIMESTAMP_NTZ, end_time TIMESTAMP_NTZ, "
+    "idle_seconds BIGINT, working_seconds BIGINT"
+)
 
 
 IDLE_SQL = "coalesce(keyboard = 0, false) AND coalesce(mouse = 0, false)"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from worktrace.operators import records, words
 from worktrace.session import read_table, scratch_path
-from worktrace.sources.sinks import read_csv_back, write_ordered_csv, write_text_replacing
+from worktrace.sources.sinks import latest_run, read_csv_back, write_ordered_csv, write_text_run
 
 COUNTS_DDL = "Words STRING, Counts BIGINT"
 
@@ -73,14 +73,24 @@ def text_job(
     output_dir: str,
     transform: Callable[[DataFrame], DataFrame] | None = None,
 ) -> str:
-    """Read a text folder (one row per line, column ``value``), apply ``transform`` and replace ``output_dir``.
+    """Read a text folder (one row per line, column ``value``), apply ``transform`` and write a new run of the output.
 
-    With no transform the lines are copied unchanged. The output folder is
-    replaced, never appended to, so running twice gives the same content.
+    With no transform the lines are copied unchanged. Every run writes a new
+    run folder under ``output_dir`` and nothing earlier is deleted; the
+    output of the job is the latest run (:func:`read_text_job_output`), so
+    running twice gives the same output, never an appended one.
     """
     lines = spark.read.text(input_dir)
     result = transform(lines) if transform is not None else lines
-    return write_text_replacing(result, output_dir)
+    return write_text_run(result, output_dir)
+
+
+def read_text_job_output(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The lines of the latest run of :func:`text_job` under ``output_dir``."""
+    run = latest_run(spark, output_dir)
+    if run is None:
+        return spark.createDataFrame([], "line STRING")
+    return spark.read.text(run).withColumnRenamed("value", "line")
 
 
 # Reference SQL (DuckDB dialect). Token lower-casing needs Unicode's full

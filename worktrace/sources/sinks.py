@@ -1,11 +1,15 @@
-"""Writers: CSV into a new folder, ordered single-file reports, text folders that are replaced.
+"""Writers: CSV into a new folder, ordered single-file reports, text output kept as runs.
 
-Nothing here deletes a folder it was given except through Spark's own
-``overwrite`` save mode, which the text job asks for explicitly.
+Nothing here deletes or overwrites a folder it was given. Output that a job
+"replaces" on every run is written as a new run folder under the output
+folder, and readers take the latest run.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+import uuid
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
 # Timestamps keep their microseconds in CSV text; whole seconds read back unchanged.
@@ -40,12 +44,35 @@ def write_ordered_csv(df: DataFrame, path: str, order: list[Column | str] | None
     return path
 
 
-def write_text_replacing(df: DataFrame, path: str) -> str:
-    """Write one string column as plain text lines, replacing the output folder."""
-    df.write.mode("overwrite").text(path)
+def write_text_run(df: DataFrame, output_dir: str) -> str:
+    """Write one string column as plain text lines into a new run folder under ``output_dir``.
+
+    Run folders are named ``run-<UTC time>-<random>``, so names sort by time;
+    earlier runs stay untouched and :func:`latest_run` finds the newest.
+    """
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    path = f"{output_dir.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").text(path)
     return path
 
 
+def latest_run(spark: SparkSession, output_dir: str) -> str | None:
+    """The newest complete run folder under ``output_dir`` (one with a ``_SUCCESS`` marker), or None."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(output_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    runs = [
+        st.getPath().toString()
+        for st in fs.listStatus(root)
+        if st.isDirectory()
+        and st.getPath().getName().startswith("run-")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    ]
+    return max(runs, key=lambda p: p.rsplit("/", 1)[-1]) if runs else None
+
+
 def read_csv_back(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a CSV folder written by these writers, with its schema."""
     return spark.read.option("header", True).option("timestampNTZFormat", CSV_TIMESTAMP_READ).schema(schema).csv(path)
