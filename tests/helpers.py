@@ -10,6 +10,7 @@ RAW_DDL = "sample_id BIGINT, date_time TIMESTAMP_NTZ, user_name STRING, keyboard
 
 
 def raw_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """Made-up activity samples for the tests as a raw-log frame."""
     return spark.createDataFrame(rows, RAW_DDL)
 
 

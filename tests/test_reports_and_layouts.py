@@ -13,6 +13,7 @@ SUMMARY_DDL = (
 
 
 def _row(user, day, start, idle, working, span=None):
+    """A made-up summary row for the tests."""
     d = dt.date.fromisoformat(day)
     st = dt.datetime.combine(d, dt.time.fromisoformat(start))
     end = st + dt.timedelta(seconds=span if span is not None else idle + working)
@@ -119,6 +120,7 @@ def test_decode_round_trip_of_every_layout(spark):
 
 
 def test_minutes_enrichment_and_rankings(spark):
+    # Made-up stored summaries for the test, one deliberately unreadable.
     rows = [
         ("a/spark/1.csv", 1, "u2", None, "2023-10-02 00:30:59", "2023-10-01 23:55:00", "x", "y"),
         ("a/spark/1.csv", 2, "u1", None, "2023-10-02 00:30:00", "2023-10-01 23:55:00", "x", "y"),

@@ -90,6 +90,7 @@ def test_text_job_output_is_the_latest_run(spark, scratch):
 
 def test_jdbc_import_export_and_append(spark, scratch):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:10]};create=true"
+    # Made-up employee records for the test.
     rows = [(i, dt.date(1960, 1, 1 + i % 28), f"F{i}", None if i % 5 == 0 else f"L{i}", "M", None) for i in range(1, 41)]
     rows.append((None, None, "", "Roe, Jr", "F", dt.date(2000, 1, 1)))
     emp = spark.createDataFrame(rows, records.EMPLOYEE_DDL)
@@ -117,6 +118,7 @@ def test_people_load_appends_to_orc(spark, scratch):
     src = os.path.join(scratch, "people")
     os.makedirs(src)
     with open(os.path.join(src, "p.csv"), "w", encoding="utf-8") as f:
+        # Made-up people records for the test.
         f.write("Ann,Roe,1990,Elm St,12345\nBo,Li,x,Oak,1\n")
     suffix = uuid.uuid4().hex[:8]
     orc_dir = os.path.join(scratch, "orc")

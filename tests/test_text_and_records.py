@@ -66,6 +66,7 @@ def _pairs(spark, lines):
 
 
 def test_scan_key_value_and_sum_counts(spark):
+    # Made-up partial-count lines for the test, some deliberately malformed.
     lines = ["a\t2", "a\t3", "b\tx", "c", "  d\t+4  ", "e\t3.5", "f\t1e3", "g\t\t1", "h\t", "a\t-1", "\t7"]
     kv = [tuple(r) for r in words.scan_key_value(_pairs(spark, lines)).collect()]
     assert ("m", "g", "\t1") in kv and ("m", "d", "+4") in kv
@@ -76,6 +77,7 @@ def test_scan_key_value_and_sum_counts(spark):
 
 
 def test_employee_lines_round_trip(spark):
+    # Made-up employee records for the test.
     rows = [
         (1, dt.date(1960, 1, 2), "", "Roe, Jr", "F", None),
         (2, None, None, "null", "M", dt.date(1990, 12, 31)),
@@ -105,6 +107,7 @@ def test_employee_line_parsing(spark, line, ok, fields):
 
 
 def test_people_fields_and_etl(spark):
+    # Made-up people lines for the test, some deliberately malformed.
     lines = ["Ann,Roe,1990,Elm St,12345", "", "Bo,Li, 1985 ,1 Main, Apt 3,00123", "Cy,Do,19x0,x,99999999999", "Di"]
     df = spark.createDataFrame([(s,) for s in lines], "line STRING")
     people = records.parse_people_lines(df)
