@@ -169,3 +169,57 @@ def parse_date_text(text: Column | str) -> Column:
     """Parse ``yyyy-M-d`` text (one- or two-digit month and day) to a date; NULL if not a real date."""
     t = col_(text)
     return F.when(t.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), F.try_to_date(t, "yyyy-M-d"))
+
+
+# The same helpers as SQL text, for building a whole expression in one call
+# (``selectExpr``/``F.expr``). Arguments are SQL expressions, e.g. column names.
+
+
+def sod_sql(ts: str) -> str:
+    """Whole seconds after midnight of a timestamp."""
+    return f"(hour({ts}) * 3600 + minute({ts}) * 60 + second({ts}))"
+
+
+def epoch_sql(ts: str) -> str:
+    """Seconds since 1970-01-01 00:00:00 of a ``timestamp_ntz``, read as UTC, zone-free."""
+    return f"(CAST(datediff(to_date({ts}), DATE'1970-01-01') AS BIGINT) * 86400 + {sod_sql(ts)})"
+
+
+def anchored_sql(day: str, seconds: str) -> str:
+    """Midnight of ``day`` plus signed ``seconds``, as ``timestamp_ntz``."""
+    return f"timestampadd(SECOND, {seconds}, CAST(to_date({day}) AS TIMESTAMP_NTZ))"
+
+
+def floor_div_sql(num: str, den: str) -> str:
+    """Exact floor of ``num / den`` for integers with ``den > 0``."""
+    return f"CAST((({num}) - pmod({num}, {den})) DIV ({den}) AS BIGINT)"
+
+
+def trunc_div_sql(num: str, den: str) -> str:
+    """Exact ``num / den`` truncated toward zero for integers with ``den > 0``."""
+    return f"(CASE WHEN ({num}) < 0 THEN -{floor_div_sql(f'abs({num})', den)} ELSE {floor_div_sql(num, den)} END)"
+
+
+def clock12_hour_sql(seconds_of_day: str) -> str:
+    """Hour on a 12-hour clock (0 and 12 read 12) of seconds after midnight."""
+    return f"((CAST(({seconds_of_day}) DIV 3600 AS INT) + 11) % 12 + 1)"
+
+
+def format_clock12_sql(seconds_of_day: str) -> str:
+    """Seconds after midnight as ``hh:mm:ss`` on a 12-hour clock."""
+    s = seconds_of_day
+    return f"format_string('%02d:%02d:%02d', {clock12_hour_sql(s)}, CAST((({s}) DIV 60) % 60 AS INT), CAST(({s}) % 60 AS INT))"
+
+
+def clock12_seconds_sql(seconds_of_day: str) -> str:
+    """``hh*3600 + mm*60 + ss`` read back from the 12-hour text of a time."""
+    return f"({clock12_hour_sql(seconds_of_day)} * 3600 + ({seconds_of_day}) % 3600)"
+
+
+def signed_duration_sql(seconds: str) -> str:
+    """Signed seconds as ``[-]HH:MM:SS`` with hours not wrapped."""
+    a = f"abs({seconds})"
+    return (
+        f"concat(CASE WHEN ({seconds}) < 0 THEN '-' ELSE '' END, "
+        f"format_string('%02d:%02d:%02d', {a} DIV 3600, ({a} DIV 60) % 60, {a} % 60))"
+    )
