@@ -130,45 +130,59 @@ def decimal_hours(seconds: Column | str) -> Column:
     return col_(seconds).cast("double") / 3600.0
 
 
-_DATETIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-_TIME_TEXT = r"^\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+# Text forms accepted when reading stored values back.
+DATETIME_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
+TIME_TEXT = "^[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
+DATE_TEXT = "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 
-def parse_datetime_text(text: Column | str, keep_fraction: bool = False) -> Column:
-    """Parse ``yyyy-MM-dd HH:mm:ss[.ffffff]`` text to ``timestamp_ntz``; NULL when it is not one.
+def parse_datetime_sql(text: str, keep_fraction: bool = False) -> str:
+    """SQL for :func:`parse_datetime_text` over the SQL expression ``text``."""
 
-    Impossible dates and times (2023-02-30, 25:00:00) give NULL, as do empty
-    values and markers such as ``NaT``. The fraction (up to six digits) is
-    dropped unless ``keep_fraction``. After one pattern test the fields are
-    fixed-width substrings, which keeps the generated code small.
-    """
-    t = col_(text)
-
-    def field(pos: int, length: int) -> Column:
-        return F.substring(t, pos, length).try_cast("int")
+    def field(pos: int, length: int) -> str:
+        return f"try_cast(substring({text}, {pos}, {length}) AS INT)"
 
     hour, minute, sec = field(12, 2), field(15, 2), field(18, 2)
-    seconds = sec.cast("decimal(8,6)")
+    seconds = f"CAST({sec} AS DECIMAL(8,6))"
     if keep_fraction:
-        frac = F.when(F.length(t) > 19, F.concat(F.lit("0"), F.substring(t, 20, 7))).try_cast("decimal(8,6)")
-        seconds = (sec + F.coalesce(frac, F.lit(0))).cast("decimal(8,6)")
-    valid = t.rlike(_DATETIME_TEXT) & (hour < 24) & (minute < 60) & (sec < 60)
-    return F.when(
-        valid, F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), hour, minute, seconds)
+        frac = f"try_cast(CASE WHEN length({text}) > 19 THEN concat('0', substring({text}, 20, 7)) END AS DECIMAL(8,6))"
+        seconds = f"CAST({sec} + coalesce({frac}, 0) AS DECIMAL(8,6))"
+    return (
+        f"CASE WHEN {text} RLIKE '{DATETIME_TEXT}' AND {hour} < 24 AND {minute} < 60 AND {sec} < 60 "
+        f"THEN try_make_timestamp_ntz({field(1, 4)}, {field(6, 2)}, {field(9, 2)}, {hour}, {minute}, {seconds}) END"
     )
 
 
-def parse_time_text(text: Column | str) -> Column:
-    """Parse ``HH:mm:ss[.ffffff]`` into whole seconds after midnight; NULL when it is not one."""
-    t = col_(text)
-    h, m, s = (F.substring(t, pos, 2).try_cast("int") for pos in (1, 4, 7))
-    return F.when(t.rlike(_TIME_TEXT) & (h < 24) & (m < 60) & (s < 60), h * 3600 + m * 60 + s)
+def parse_datetime_text(text: str, keep_fraction: bool = False) -> Column:
+    """Parse ``yyyy-MM-dd HH:mm:ss[.ffffff]`` text (a column name or SQL expression) to ``timestamp_ntz``.
+
+    Anything else gives NULL: impossible dates and times (2023-02-30,
+    25:00:00), empty values and markers such as ``NaT``. The fraction (up to
+    six digits) is dropped unless ``keep_fraction``. After one pattern test
+    the fields are fixed-width substrings.
+    """
+    return F.expr(parse_datetime_sql(text, keep_fraction))
+
+
+def parse_time_sql(text: str) -> str:
+    """SQL for :func:`parse_time_text` over the SQL expression ``text``."""
+    h, m, s = (f"try_cast(substring({text}, {pos}, 2) AS INT)" for pos in (1, 4, 7))
+    return f"CASE WHEN {text} RLIKE '{TIME_TEXT}' AND {h} < 24 AND {m} < 60 AND {s} < 60 THEN {h} * 3600 + {m} * 60 + {s} END"
+
+
+def parse_time_text(text: str) -> Column:
+    """Parse ``HH:mm:ss[.ffffff]`` text into whole seconds after midnight; NULL when it is not one."""
+    return F.expr(parse_time_sql(text))
+
+
+def parse_date_sql(text: str) -> str:
+    """SQL for :func:`parse_date_text` over the SQL expression ``text``."""
+    return f"CASE WHEN {text} RLIKE '{DATE_TEXT}' THEN try_to_date({text}, 'yyyy-M-d') END"
 
 
-def parse_date_text(text: Column | str) -> Column:
+def parse_date_text(text: str) -> Column:
     """Parse ``yyyy-M-d`` text (one- or two-digit month and day) to a date; NULL if not a real date."""
-    t = col_(text)
-    return F.when(t.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), F.try_to_date(t, "yyyy-M-d"))
+    return F.expr(parse_date_sql(text))
 
 
 # The same helpers as SQL text, for building a whole expression in one call

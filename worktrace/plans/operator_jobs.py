@@ -172,7 +172,7 @@ def time_part_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored working time: the text from character 12 on read as ``HH:mm:ss``, in seconds; NULL when unreadable."""
     e = read_table(spark, tables_dir, "summary_exports")
     return e.select(
-        "file_name", "row_no", parse_time_text(F.substring("working_hours", 12, 1 << 20)).alias("working_seconds")
+        "file_name", "row_no", parse_time_text("substring(working_hours, 12)").alias("working_seconds")
     )
 
 
