@@ -150,7 +150,7 @@ def _stage(method):
 
 
 class IdleScan:
-    """The two-level idle scan over prepared samples; build once, read several results."""
+    """The idle scan over prepared samples (copies combined, then two window levels); build once, read several results."""
 
     def __init__(
         self,
@@ -169,10 +169,11 @@ class IdleScan:
         # into one row with a weight ``w``. The count is combined inside every
         # partition before the shuffle, so even a huge group of re-sent copies
         # costs one row per partition; the scan below counts weights.
-        weighted = samples.groupBy("work_date", "user_name", "ts", "sample_id", "idle").agg(F.expr("count(1) AS w"))
-        self.samples = weighted.selectExpr(
-            "*", f"CAST({_SOD_SQL.format(c='ts')} DIV {bucket_seconds} AS INT) AS bucket"
+        sod = "sod" if "sod" in samples.columns else _SOD_SQL.format(c="ts")
+        with_bucket = samples.selectExpr(
+            "user_name", "work_date", "ts", "sample_id", "idle", f"CAST({sod} DIV {bucket_seconds} AS INT) AS bucket"
         )
+        self.samples = with_bucket.groupBy(*self.key, "ts", "sample_id", "idle").agg(F.expr("count(1) AS w"))
         self._built: dict[str, DataFrame] = {}
 
     # Level 1: one window per (user, day, bucket). Window keys list the narrow
