@@ -479,17 +479,16 @@ def idle_runs(
     scan = IdleScan(prepare_samples(raw, start, end), min_run, bucket_seconds)
     runs = scan.runs().selectExpr("*", "shiftright(first_pos, 40) AS start_bucket")
     key = USER_DAY + ["start_bucket"]
-    offsets = (
-        runs.groupBy(*key)
-        .agg(F.expr("count(1) AS runs_in_bucket"))
-        .selectExpr(
-            *key,
-            "coalesce(sum(runs_in_bucket) OVER (PARTITION BY work_date, user_name ORDER BY start_bucket "
-            "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS offset",
-        )
-    )
+    in_bucket = "PARTITION BY work_date, user_name, start_bucket"
     ranked = runs.selectExpr(
-        "*", "row_number() OVER (PARTITION BY work_date, user_name, start_bucket ORDER BY first_pos) AS local_no"
+        "*",
+        f"row_number() OVER ({in_bucket} ORDER BY first_pos) AS local_no",
+        f"count(1) OVER ({in_bucket}) AS runs_in_bucket",
+    )
+    offsets = ranked.where("local_no = 1").selectExpr(
+        *key,
+        "coalesce(sum(runs_in_bucket) OVER (PARTITION BY work_date, user_name ORDER BY start_bucket "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS offset",
     )
     return ranked.join(offsets, key, "inner").selectExpr(
         "user_name",
