@@ -87,6 +87,13 @@ CASES = [
     (O.enrich_minutes, X.BULK_INGEST_SQL),
     (O.full_name, O.FULL_NAME_SQL),
     (O.sink_csv_single, A.DAILY_SUMMARY_SQL),
+    (O.parse_timestamp, O.PARSE_TIMESTAMP_SQL),
+    (O.format_date_time, O.FORMAT_DATE_TIME_SQL),
+    (O.epoch_seconds_job, O.EPOCH_SECONDS_SQL),
+    (O.time_part_seconds, O.TIME_PART_SECONDS_SQL),
+    (O.extract_fields, O.EXTRACT_FIELDS_SQL),
+    (O.sort_by_aggregate, O.SORT_BY_AGGREGATE_SQL),
+    (O.age_from_year, O.AGE_FROM_YEAR_SQL),
 ]
 
 

@@ -258,3 +258,44 @@ FULL_NAME_SQL = """
 WITH f AS (SELECT str_split(line, ',') AS p FROM people_lines)
 SELECT p[1] || ' ' || p[2] AS name FROM f"""
 
+
+_H12 = "((hour(start_time) + 11) % 12 + 1)"
+
+PARSE_TIMESTAMP_SQL = """
+SELECT file_name, row_no, start_time,
+       CASE WHEN regexp_matches(start_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$')
+            THEN try_strptime(left(start_time, 19), '%Y-%m-%d %H:%M:%S') END AS start_ts
+FROM summary_exports"""
+FORMAT_DATE_TIME_SQL = with_summary(f"""
+SELECT user_name, work_date, CAST(CAST(start_time AS DATE) AS VARCHAR) AS start_date,
+       strftime(start_time, '%H:%M:%S') AS start_24h,
+       printf('%02d:%02d:%02d', {_H12}, minute(start_time), second(start_time)) AS start_12h
+FROM daily_summary""")
+EPOCH_SECONDS_SQL = with_summary(
+    "SELECT user_name, work_date, CAST(epoch(start_time) AS BIGINT) AS start_epoch, start_time AS start_again "
+    "FROM daily_summary"
+)
+_TIME_PART = "substr(working_hours, 12)"
+TIME_PART_SECONDS_SQL = f"""
+SELECT file_name, row_no,
+       CASE WHEN regexp_matches({_TIME_PART}, '^[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]{{1,6}})?$')
+             AND CAST(substr({_TIME_PART}, 1, 2) AS INTEGER) < 24 AND CAST(substr({_TIME_PART}, 4, 2) AS INTEGER) < 60
+             AND CAST(substr({_TIME_PART}, 7, 2) AS INTEGER) < 60
+            THEN CAST(substr({_TIME_PART}, 1, 2) AS INTEGER) * 3600 + CAST(substr({_TIME_PART}, 4, 2) AS INTEGER) * 60
+                 + CAST(substr({_TIME_PART}, 7, 2) AS INTEGER) END AS working_seconds
+FROM summary_exports"""
+_HM = r"(?s)^[^ ]+ ([0-9]+):([0-9]+):.*$"
+EXTRACT_FIELDS_SQL = f"""
+SELECT file_name, row_no,
+       CASE WHEN regexp_matches(working_hours, '{_HM}') THEN try_cast(regexp_extract(working_hours, '{_HM}', 1) AS INTEGER) END AS hours,
+       CASE WHEN regexp_matches(working_hours, '{_HM}') THEN try_cast(regexp_extract(working_hours, '{_HM}', 2) AS INTEGER) END AS minutes
+FROM summary_exports"""
+SORT_BY_AGGREGATE_SQL = with_summary("""
+SELECT user_name, count(*) AS days,
+       CAST(floor(sum(working_seconds) / count(*)) AS BIGINT) AS avg_working_seconds,
+       CAST(floor(sum(idle_seconds) / count(*)) AS BIGINT) AS avg_idle_seconds
+FROM daily_summary GROUP BY user_name ORDER BY avg_working_seconds DESC, user_name""")
+AGE_FROM_YEAR_SQL = """
+WITH f AS (SELECT str_split(line, ',') AS p FROM people_lines),
+y AS (SELECT CASE WHEN regexp_matches(trim(p[3], ' '), '^[+-]?[0-9]+$') THEN try_cast(trim(p[3], ' ') AS INTEGER) END AS yearofbirth FROM f)
+SELECT yearofbirth, 2024 - yearofbirth AS age FROM y"""
