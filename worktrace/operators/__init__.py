@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: the idle scan, layouts, reports, rankings, words, records."""

@@ -1,0 +1 @@
+"""Readers and writers: log folders, text, CSV reports, JDBC, the warehouse load."""

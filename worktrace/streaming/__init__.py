@@ -1,0 +1 @@
+"""Incremental refreshes with Structured Streaming."""
