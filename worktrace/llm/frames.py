@@ -34,7 +34,7 @@ def map_texts(docs: DataFrame, columns: list[str], schema: str, work: Callable[[
     ``work`` takes a list of texts and returns one array or list per new column, in the
     order of ``schema``. Other columns of ``docs`` never reach Python.
     """
-    kept = docs.select(*columns, "text")
+    kept = docs.select(*columns, *([] if "text" in columns else ["text"]))
     out = docs.sparkSession.createDataFrame([], schema).schema
     new_names = out.fieldNames()
 

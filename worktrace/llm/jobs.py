@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worktrace.llm import language_id, near_duplicates, quality_rules, toxicity
+from worktrace.llm import (
+    language_id,
+    mixing,
+    near_duplicates,
+    pii,
+    quality_rules,
+    secret_scan,
+    sentencepiece_codec,
+    toxicity,
+    vector_search,
+)
 from worktrace.session import read_table
 
 
@@ -41,3 +51,37 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, and the one document kept of each."""
     return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def text_form() -> F.Column:
+    """The domain of a text where nothing else names one: short form under 2,000 characters, else long form."""
+    return F.when(F.length("text") < 2000, "short").otherwise("long")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document, live ones told from copied examples."""
+    return secret_scan.scan_secrets(read_table(spark, tables_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each document is used when every domain, language and source gets an equal share."""
+    return mixing.mix_sources(read_table(spark, tables_dir, "documents"), text_form())
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as piece ids, and the text they decode to."""
+    model = sentencepiece_codec.load_model()
+    encoded = sentencepiece_codec.encode_texts(read_table(spark, tables_dir, "documents"), model)
+    return sentencepiece_codec.decode_texts(encoded, model)
+
+
+def document_pii(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    field = pii.ChainField(pii.labelled_sentences())
+    return pii.find_pii(read_table(spark, tables_dir, "documents"), field)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = vector_search.usable_vectors(read_table(spark, tables_dir, "embeddings"), "embedding")
+    return vector_search.top_vectors(vectors.where("vec_id % 50 = 0"), vectors)
