@@ -41,13 +41,23 @@ def _matrix(rows: list, width: int) -> np.ndarray:
     return out
 
 
-def _scored(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
-    """For each pair of blocks: the queries, the vectors' ids in order, and all scores."""
+def _candidates(frames: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    """For each pair of blocks, the scores that may be among a query's ``k`` largest, ties included.
+
+    A score below a query's known lower bound, or with ``k`` larger ones in its block, cannot be.
+    """
     for frame in frames:
         for queries, vectors in zip(frame["q_rows"], frame["c_rows"], strict=True):
-            vectors = sorted(vectors, key=lambda r: r["vec_id"])
             width = max(len(r["v"]) for r in [*queries, *vectors])
-            yield queries, np.array([r["vec_id"] for r in vectors]), _matrix(queries, width) @ _matrix(vectors, width).T
+            asked, ids = (np.array([r["vec_id"] for r in rows]) for rows in (queries, vectors))
+            scores = _matrix(queries, width) @ _matrix(vectors, width).T
+            scores[asked[:, None] == ids] = -np.inf
+            low = np.array([r["low"] for r in queries])
+            if len(ids) > k:
+                low = np.maximum(low, np.partition(scores, -k, axis=1)[:, -k])
+            row, column = np.nonzero((scores >= low[:, None]) & (scores > -np.inf))
+            start = np.array([r["low"] for r in queries])[row]
+            yield pd.DataFrame({"query_id": asked[row], "vec_id": ids[column], "score": scores[row, column], "low": start})
 
 
 def top_vectors(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
@@ -74,13 +84,10 @@ def top_vectors(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame
 
     def count(step: int):
         def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for asked, ids, scores in _scored(frames):
-                for query, line in zip(asked, scores, strict=True):
-                    line = line[(ids != query["vec_id"]) & (line >= query["low"])]
-                    steps = np.minimum((line - query["low"]) // step, STEPS)
-                    places, n = np.unique(steps, return_counts=True)
-                    enough = np.cumsum(n[::-1])[::-1] - n < k  # lower steps cannot hold the k-th largest
-                    yield pd.DataFrame({"vec_id": query["vec_id"], "step": places[enough], "n": n[enough]})
+            for found in _candidates(frames, k):
+                found["step"] = np.minimum((found["score"] - found["low"]) // step, STEPS).astype(np.int64)
+                counts = found.groupby(["query_id", "step"]).size().reset_index(name="n")
+                yield counts.rename(columns={"query_id": "vec_id"})
 
         return run
 
@@ -97,11 +104,10 @@ def top_vectors(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame
         width //= STEPS
 
     def select(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for asked, ids, scores in _scored(frames):
-            for query, line in zip(asked, scores, strict=True):
-                at = np.flatnonzero((line >= query["low"]) & (ids != query["vec_id"]))
-                at = at[np.argsort(-line[at], kind="stable")][:k]  # ids ascend, so ties keep the smaller
-                yield pd.DataFrame({"query_id": query["vec_id"], "vec_id": ids[at], "score": line[at].astype(np.int64)})
+        for found in _candidates(frames, k):
+            found = found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+            best = found[found.groupby("query_id").cumcount() < k]
+            yield best[["query_id", "vec_id", "score"]].astype(np.int64)
 
     found = pairs(bounds).mapInPandas(select, "query_id BIGINT, vec_id BIGINT, score BIGINT")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
