@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 
 from worktrace.operators import activity, records, words
 from worktrace.plans import activity_jobs, text_jobs
+from worktrace.session import default_checkpoint_dir
 from worktrace.sources import files, jdbc, sinks, warehouse
 from worktrace.streaming import incremental
 from tests.helpers import pattern_rows
@@ -139,11 +140,10 @@ def test_incremental_summary_matches_batch_with_late_files_and_restart(spark, sc
     # A late file: the rest of day 1 arrives with day 3.
     late = pattern_rows("IIA", user="a@example.test", day=d1, start=dt.time(9, 20), first_id=10)
     day3 = _day_rows(d3, "b@example.test", "AAIIIII", 300) + late
-    ddl = "sample_id STRING, DateTime STRING, user_name STRING, keyboard STRING, mouse STRING"
 
     def run():
         q = incremental.start_incremental_summary(
-            spark, logs, f"{base}/samples", f"{base}/summary", f"{base}/ckpt", file_ddl=ddl
+            spark, logs, f"{base}/samples", f"{base}/summary", f"{base}/ckpt"
         )
         q.awaitTermination()
 
@@ -197,3 +197,48 @@ def test_a_later_file_without_a_needed_column_fails(spark, scratch):
                header="DateTime,user_name,keyboard,host")
     with pytest.raises(Exception, match="(?i)lack column|header|schema"):
         activity.daily_summary(files.read_log_directory(spark, logs)).collect()
+
+
+def test_logs_with_other_column_orders_give_the_same_summary(spark, scratch):
+    day = dt.date(2024, 3, 4)
+    rows = _day_rows(day, "a@example.test", "AIIIIIIIA", 1)
+    want = activity.daily_summary(
+        spark.createDataFrame(rows, "sample_id BIGINT, date_time TIMESTAMP_NTZ, user_name STRING, keyboard DOUBLE, mouse DOUBLE")
+    ).collect()
+    logs = os.path.join(scratch, "orders")
+    os.makedirs(logs)
+    half = len(rows) // 2
+    with open(os.path.join(logs, "usrlog_1.csv"), "w", encoding="utf-8") as f:
+        f.write("mouse,host,user_name,DateTime,keyboard,sample_id\n")
+        f.writelines(f"{m},pc1,{u},{t},{k},{i}\n" for i, t, u, k, m in rows[:half])
+    with open(os.path.join(logs, "usrlog_2.csv"), "w", encoding="utf-8") as f:
+        f.write("DateTime,user_name,keyboard,mouse,sample_id\n")
+        f.writelines(f"{t},{u},{k},{m},{i}\n" for i, t, u, k, m in rows[half:])
+    assert activity.daily_summary(files.read_log_directory(spark, logs)).collect() == want
+    base = os.path.join(scratch, "orders-state")
+    q = incremental.start_incremental_summary(spark, logs, f"{base}/samples", f"{base}/summary", f"{base}/ckpt")
+    q.awaitTermination()
+    assert incremental.read_summary(spark, f"{base}/summary").collect() == want
+
+
+def test_people_from_a_second_folder_replace_the_view(spark, scratch):
+    name = f"ext_{uuid.uuid4().hex[:8]}"
+    for who in ("Ann", "Bo"):
+        folder = os.path.join(scratch, who)
+        os.makedirs(folder)
+        with open(os.path.join(folder, "p.csv"), "w", encoding="utf-8") as f:
+            f.write(f"{who},Roe,1990,Elm St,12345\n")  # made-up people records for the test
+        assert [r.first_name for r in warehouse.declare_people_table(spark, name, folder).collect()] == [who]
+
+
+def test_large_counts_are_summed_or_fail_with_the_word(spark):
+    pairs = spark.createDataFrame([("v", "9223372036854775806"), ("v", "1"), ("w", "x")], "word STRING, count STRING")
+    assert [tuple(r) for r in words.sum_counts(pairs).collect()] == [("v", 2**63 - 1)]
+    with pytest.raises(Exception, match="do not fit in 64 bits: v"):
+        words.sum_counts(pairs.union(spark.createDataFrame([("v", "1")], pairs.schema))).collect()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    assert os.path.isdir(default_checkpoint_dir("local[4]"))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        default_checkpoint_dir("spark://host:7077")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 # Unicode White_Space plus the four information separators.
 WHITE_SPACE_CLASS = r"[\p{IsWhite_Space}\x{1C}-\x{1F}]"
 _STRIP = rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
-_VALID_COUNT = r"^[+-]?[0-9]+$"
+_VALID_COUNT = r"^[+-]?[0-9]+\z"
 
 
 def strip_white_space(c):
@@ -65,9 +65,13 @@ def sum_counts(pairs: DataFrame) -> DataFrame:
     """Sum valid integer counts per word; malformed counts are skipped. Most frequent first.
 
     A count is valid when, stripped of white space, it is an optional sign
-    followed by ASCII digits and fits in 64 bits.
+    followed by ASCII digits. A count or a sum too large for the result fails
+    the run with the word in its message; it is never left out.
     """
     c = strip_white_space(F.col("count"))
-    value = F.when(c.rlike(_VALID_COUNT), F.regexp_replace(c, r"^\+", "").try_cast("long"))
-    valid = pairs.select("word", value.alias("n")).where(F.col("n").isNotNull())
-    return order_counts(valid.groupBy(F.col("word").alias("Words")).agg(F.try_sum("n").alias("Counts")))
+    too_large = F.raise_error(F.concat(F.lit("the counts of this word do not fit in 64 bits: "), "word"))
+    exact = F.coalesce(F.regexp_replace(c, r"^\+", "").try_cast("decimal(28,0)"), too_large.cast("decimal(28,0)"))
+    valid = pairs.where(c.rlike(_VALID_COUNT)).select("word", exact.alias("n"))
+    sums = valid.groupBy("word").agg(F.sum("n").alias("n"))
+    total = F.coalesce(F.col("n").try_cast("long"), too_large.cast("long"))
+    return order_counts(sums.select(F.col("word").alias("Words"), total.alias("Counts")))

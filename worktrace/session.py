@@ -1,14 +1,15 @@
 """Spark session and shared-storage helpers.
 
 Jobs never pick a machine-local folder for intermediate or scratch output.
-They use the shared folder that the cluster names in ``spark.checkpoint.dir``;
-only when that setting is missing (a laptop or a test) does
-:func:`ensure_checkpoint_dir` set one under the system temporary folder.
+They use the shared folder that the cluster names in ``spark.checkpoint.dir``.
+Only a local master (a laptop or a test) may leave it unset; then
+:func:`ensure_checkpoint_dir` sets one under the system temporary folder.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -39,11 +40,18 @@ def build_session(app_name: str = "worktrace", master: str | None = None, **conf
     return spark
 
 
+def default_checkpoint_dir(master: str) -> str:
+    """A new temporary folder for a local master; any other must name a shared folder itself."""
+    if not re.fullmatch(r"local(\[.*\])?", master):
+        raise ValueError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
+    return tempfile.mkdtemp(prefix="worktrace-ckpt-")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting a local one only when none is configured."""
+    """Return the shared checkpoint folder, setting a temporary one only for a local master that names none."""
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        current = tempfile.mkdtemp(prefix="worktrace-ckpt-")
+        current = default_checkpoint_dir(spark.sparkContext.master)
         spark.conf.set("spark.checkpoint.dir", current)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(current)

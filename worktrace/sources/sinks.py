@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
+from worktrace.sources.attempts import commit_attempt, committed_attempts
+
 # Timestamps keep their microseconds in CSV text; whole seconds read back unchanged.
 CSV_TIMESTAMP_WRITE = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 CSV_TIMESTAMP_READ = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
@@ -28,19 +30,25 @@ def _csv(writer: DataFrameWriter) -> DataFrameWriter:
 
 def write_csv_new(df: DataFrame, path: str, single_file: bool = False) -> str:
     """Write CSV with a header into a folder that must not exist yet; never replaces output."""
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     _csv(out.write.mode("errorifexists")).csv(path)
     return path
 
 
-def write_ordered_csv(df: DataFrame, path: str, order: list[Column | str] | None = None) -> str:
-    """Write one CSV file with a header whose rows keep the frame's (or ``order``'s) order.
+def write_ordered_csv(df: DataFrame, path: str, order: list[Column | str] | None = None, single_file: bool = True) -> str:
+    """Write CSV with a header whose rows keep the frame's order, or that of ``order``.
 
-    The sort itself is distributed (range partitioning); only the final file
-    is written by one task, since a report is one file.
+    One file means that one task does the final sort and writes it; the work
+    before the sort stays parallel. For a large result give ``order`` and
+    ``single_file=False``: every part is then sorted by its own task, and the
+    parts follow each other by name.
     """
-    sorted_df = df.orderBy(*order) if order else df
-    _csv(sorted_df.coalesce(1).write.mode("errorifexists")).csv(path)
+    if order and single_file:
+        out = df.repartition(1).sortWithinPartitions(*order)
+    else:
+        out = df.orderBy(*order) if order else df
+        out = out.coalesce(1) if single_file else out
+    _csv(out.write.mode("errorifexists")).csv(path)
     return path
 
 
@@ -53,24 +61,14 @@ def write_text_run(df: DataFrame, output_dir: str) -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     path = f"{output_dir.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").text(path)
+    commit_attempt(df.sparkSession, output_dir, stamp, path)
     return path
 
 
 def latest_run(spark: SparkSession, output_dir: str) -> str | None:
-    """The newest complete run folder under ``output_dir`` (one with a ``_SUCCESS`` marker), or None."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(output_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    runs = [
-        st.getPath().toString()
-        for st in fs.listStatus(root)
-        if st.isDirectory()
-        and st.getPath().getName().startswith("run-")
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-    ]
-    return max(runs, key=lambda p: p.rsplit("/", 1)[-1]) if runs else None
+    """The newest complete run folder under ``output_dir``, or None."""
+    runs = committed_attempts(spark, output_dir)
+    return runs[max(runs)] if runs else None
 
 
 def read_csv_back(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Warehouse load: an external table over headerless people files, appended into an ORC table.
 
-The external table is declared over the folder as text, one line per row, and
-a view parses the lines, so the field rules (split at every comma, missing
+The folder is read as text, one line per row, and a view over it parses the
+lines, so declaring a name again over another folder gives that folder's rows, and the field rules (split at every comma, missing
 fields NULL, numbers read only when they are integers) do not depend on a CSV
 reader's quoting or trimming. The ORC table is created if missing and the
 rows are appended by position.
@@ -21,10 +21,8 @@ def _quote(name: str) -> str:
 
 
 def declare_people_table(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Declare ``<name>_lines`` over the folder and a view ``<name>`` of typed people rows."""
-    lines = f"{name}_lines"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(lines)} (value STRING) USING text LOCATION '{location}'")
-    typed = parse_people_lines(spark.table(lines), text="value")
+    """Declare a view ``<name>`` of typed people rows over the folder, in place of any earlier one of that name."""
+    typed = parse_people_lines(spark.read.text(location), text="value")
     typed.createOrReplaceTempView(name)
     return typed
 
