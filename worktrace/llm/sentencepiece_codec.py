@@ -22,7 +22,7 @@ from worktrace.llm.frames import map_texts
 
 SPACE = "▁"
 #: Most entries each of a worker's memories may hold before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 
 
 def load_model(path: str | None = None) -> bytes:
@@ -189,7 +189,9 @@ def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = _transducer(model)
         for batch in batches:
-            texts = [machine.decode(x or []) for x in batch.column("pieces").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+            for at in range(0, batch.num_rows, 100):
+                rows = batch.slice(at, 100)
+                texts = [machine.decode(x.as_py() or []) for x in rows.column("pieces")]
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], [*rows.schema.names, "text"])
 
     return encoded.select("doc_id", "pieces").mapInArrow(run, encoded.select("doc_id", "pieces").schema.add("text", "string"))

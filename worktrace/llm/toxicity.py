@@ -74,7 +74,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, most_rows: int = 20000)
     empty. Without toxic or without other training documents every score is 0.
     """
     rows = bounded_sample(labelled.where("toxic IN (0, 1)").select("doc_id", "text", "toxic"), most_rows)
-    rows = settle(rows.coalesce(8))
+    rows = settle(rows.repartition(8))
     if rows.select("toxic").distinct().count() < 2:
         return docs.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     lexicon = learn_lexicon(rows)
@@ -84,7 +84,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, most_rows: int = 20000)
     def featured(frame: DataFrame, columns: list[str]) -> DataFrame:
         return vector.transform(map_texts(frame, columns, schema, lambda texts: _features(texts, lexicon)))
 
-    known = settle(featured(rows, ["doc_id", "toxic"]).coalesce(2))
+    known = settle(featured(rows, ["doc_id", "toxic"]).repartition(2))
     held_back = F.expr("pmod(xxhash64(doc_id, 1), 4) = 0")
     trees = GBTClassifier(labelCol="toxic", maxIter=15, maxDepth=3, seed=7).fit(known.where(~held_back))
     margin = vector_to_array("rawPrediction")[1].alias("margin")
