@@ -26,8 +26,8 @@ def reject_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies; of rows that repeat its doc_id, one stays."""
-    return _only(docs, near_duplicates.near_duplicates(docs)).dropDuplicates(["doc_id", "text"])
+    """One document of each group of near copies, told by runs of five words; of rows that repeat its doc_id, one stays."""
+    return _only(docs, near_duplicates.near_duplicates(docs, words=5)).dropDuplicates(["doc_id", "text"])
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
