@@ -21,7 +21,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-#: Made-up training sentences. [kind text] marks personal data; the rest is ordinary text.
+#: Made-up training sentences. [kind text] marks personal data, a lone | a line break; the rest is ordinary text.
 LABELLED = """
 please write to [email ann.lee (at) example.com] today
 mail: [email bob[at]mail.example.org] or call
@@ -54,6 +54,22 @@ add 250 g flour, 3 eggs and 1/2 l milk
 isbn 978-3-16-148410-0 is out of print
 sum 1 2 3 4 5 6 7 8 9 10 of the numbers
 user @someone wrote 5 posts @ noon
+numbers: [phone 743-555-3824,] [phone 743-555-3825,] [phone 743-555-3826] of the team
+[phone 743-555-3824] | [phone 743-555-3825] | [phone 743-555-3826]
+call [phone (743) 555-3824,] [phone (743) 555-3825] or [phone (152) 555 8590]
+[phone (743) 555-3824] | [phone (743) 555-3825] | [phone (152) 555 8590]
+[phone 01 44 55 66 77] | [phone 01 44 55 66 78] | [phone 01 44 55 66 79]
+[phone 01 44 55 66 77,] [phone 01 44 55 66 78,] [phone 01 44 55 66 79]
+[phone 0171 555 01234] | [phone 0171 555 01235]
+cards [card 4111.1111.1111.1111,] [card 5500.0000.0000.0004] were charged
+[card 4111/1111/1111/1111] | [card 5500/0000/0000/0004]
+hosts [ip 10,20,30,40] [ip 10,20,30,41] are down
+[ip 10,0,0,1] [ip 10,0,0,2] [ip 10,0,0,3]
+[ip 10-0-0-1] | [ip 10-0-0-2] | [ip 10-0-0-3]
+[phone 743.555.3824;] [phone 743.555.3825;] [phone 743.555.3826]
+[ip 192-168-10-12] | [ip 192-168-10-13] | [ip 172[.]16[.]4[.]9]
+to [email ann.lee (at) example.com,] [email d.smith (at) mail3.example.com] and others
+[email ann.lee (at) example.com] | [email bob[at]mail.example.org] | [email carla(at)example.net]
 """
 
 _TOKEN = re.compile(r"\S+")
@@ -95,7 +111,8 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def _describe(word: str) -> list[str]:
-    """A word's features: its shape, cue and the kinds of characters in it."""
+    """A word's features: its shape, cue, the kinds of characters in it, and whether a line break precedes it."""
+    line, word = word[0] == "\n", word.lstrip("\n")
     lower = word.lower()
     shape = re.sub("[^\\W\\d_]+", "a", word)
     runs = re.sub("[0-9]+", lambda m: "9" if len(m[0]) == 1 else f"<{min(len(m[0]), 5)}>", shape)
@@ -108,11 +125,16 @@ def _describe(word: str) -> list[str]:
         f"marks {''.join(sorted(set(re.sub('[a<>0-9]', '', runs))))[:6]}",
         f"cue {cue}" if digits == 0 and len(cue) < 12 else "no cue",
         "at" if "(at)" in lower or "[at]" in lower else "no at",
+        "new line" if line else "same line",
     ]
 
 
 class ChainField:
-    """A linear-chain conditional random field over words; label 0 is ordinary text."""
+    """A linear-chain conditional random field over words.
+
+    Label 0 is ordinary text. Kind ``k`` has the label ``2k + 1`` for an item's first word and
+    ``2k + 2`` for its others, so that items side by side stay apart.
+    """
 
     def __init__(self, sentences: list[tuple[list[str], list[int]]], rounds: int = 150, decay: float = 0.02):
         self.names: dict[str, int] = {}
@@ -121,7 +143,7 @@ class ChainField:
                 for name in _describe(word):
                     for place in ("", "before ", "after "):
                         self.names.setdefault(place + name, len(self.names))
-        size = len(KINDS) + 1
+        size = 2 * len(KINDS) + 1
         self.weights, self.moves = np.zeros((len(self.names), size)), np.zeros((size, size))
         inputs = [(self._with_context(words), np.array(labels)) for words, labels in sentences]
         scale_w, scale_m = np.full_like(self.weights, 1e-6), np.full_like(self.moves, 1e-6)
@@ -191,14 +213,19 @@ class ChainField:
 
 
 def labelled_sentences(table: str = LABELLED) -> list[tuple[list[str], list[int]]]:
-    """Words and label numbers of each line of a labelled table."""
+    """Words and label numbers of each line of a labelled table; a word after a line break starts with one."""
     sentences = []
     for line in table.strip().splitlines():
-        words, labels = [], []
+        words, labels, lead = [], [], ""
         for kind, marked, plain in re.findall(r"\[(email|ip|card|phone) ((?:[^\[\]]|\[(?:at|\.)\])+)\]|(\S+)", line):
-            new = (marked or plain).split()
-            words += new
-            labels += [KINDS.index(kind) + 1 if kind else 0] * len(new)
+            if plain == "|":
+                lead = "\n"
+                continue
+            first, *rest = (marked or plain).split()
+            words += [lead + first, *rest]
+            begin = 2 * KINDS.index(kind) + 1 if kind else 0
+            labels += [begin] + [begin + 1 if kind else 0] * len(rest)
+            lead = ""
         sentences.append((words, labels))
     return sentences
 
@@ -222,20 +249,22 @@ def field_spans(texts: list[str], field: ChainField) -> list[list[tuple[int, int
         for start, end in _passages(text):
             found = list(_TOKEN.finditer(text, start, end))
             places.append((i, [m.span() for m in found]))
-            words.append([m[0] for m in found])
+            ends = [start, *(m.end() for m in found)]
+            words.append(["\n" * ("\n" in text[end : m.start()]) + m[0] for end, m in zip(ends, found)])
     out: list[list[tuple[int, int, int]]] = [[] for _ in texts]
     for (i, spans), labels in zip(places, field.decode(words), strict=True):
         t = 0
         while t < len(labels):
             last = t
-            while last + 1 < len(labels) and labels[last + 1] == labels[t]:
+            kind = (labels[t] - 1) // 2
+            while labels[t] and last + 1 < len(labels) and labels[last + 1] == 2 * kind + 2:
                 last += 1
             if labels[t]:
                 start, end = spans[t][0], spans[last][1]
                 while end > start and texts[i][end - 1] in ".,;:!?\"'":
                     end -= 1
-                if _fits(KINDS[labels[t] - 1], texts[i][start:end]):
-                    out[i].append((labels[t] - 1, start, end))
+                if _fits(KINDS[kind], texts[i][start:end]):
+                    out[i].append((kind, start, end))
             t = last + 1
     return out
 
