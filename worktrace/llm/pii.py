@@ -54,6 +54,17 @@ add 250 g flour, 3 eggs and 1/2 l milk
 isbn 978-3-16-148410-0 is out of print
 sum 1 2 3 4 5 6 7 8 9 10 of the numbers
 user @someone wrote 5 posts @ noon
+write to [email maria (at) cs.uni-example.org] or call
+[email maria (at) cs.uni-example.org]
+please ask [email jo (at) physik.uni-example.de] today
+mail: [email jo (at) physik.uni-example.de,] or come by
+[email jan.van.der.berg (at) example.org]
+[email jan.van.der.berg[at]example.org]
+send it to [email jan.van.der.berg[at]cs.uni-example.org] today
+or [email eva-maria.berg(at)cs.uni-example.org,] if you like
+both [email jan.van.der.berg[at]example.org,] [email bob(at)example.net] know
+we meet (at) noon in the hall
+look (at) example.org for more
 numbers: [phone 743-555-3824,] [phone 743-555-3825,] [phone 743-555-3826] of the team
 [phone 743-555-3824] | [phone 743-555-3825] | [phone 743-555-3826]
 call [phone (743) 555-3824,] [phone (743) 555-3825] or [phone (152) 555 8590]
@@ -73,9 +84,10 @@ to [email ann.lee (at) example.com,] [email d.smith (at) mail3.example.com] and
 """
 
 _TOKEN = re.compile(r"\S+")
-_TELLING = re.compile(r"(?<!\S)\S*?(?:[0-9]|[(\[]at[)\]])\S*")
-#: Characters of ordinary text that still count as context of a telling word.
-_AROUND = 24
+_NEXT = re.compile(r"\s*\S*")
+_TELLING = re.compile(r"(?<!\S)\S*?(?:[0-9]|[(\[](?i:at)[)\]])\S*")
+#: Characters, and whole words, that at least count as context on each side of a telling word.
+_AROUND, _WORDS_AROUND = 24, 2
 
 
 def _luhn(digits: str) -> bool:
@@ -234,9 +246,20 @@ def _passages(text: str) -> list[tuple[int, int]]:
     """Stretches of whole words that hold telling words and a little around them."""
     out: list[list[int]] = []
     for m in _TELLING.finditer(text):
-        start, end = max(0, m.start() - _AROUND), min(len(text), m.end() + _AROUND)
-        if out and start <= out[-1][1]:
-            out[-1][1] = end
+        start, end, covered = *m.span(), out[-1][1] if out else 0
+        words = 0
+        while start > covered and (words < _WORDS_AROUND or m.start() - start < _AROUND):
+            while start > covered and text[start - 1].isspace():
+                start -= 1
+            while start > covered and not text[start - 1].isspace():
+                start -= 1
+            words += 1
+        words = 0
+        while end < len(text) and (words < _WORDS_AROUND or end - m.end() < _AROUND):
+            end = _NEXT.match(text, end).end()
+            words += 1
+        if out and start <= covered:
+            out[-1][1] = max(covered, end)
         else:
             out.append([start, end])
     return [(a, b) for a, b in out]
