@@ -1,8 +1,8 @@
 """Secrets in texts, told apart by who else has them.
 
 Patterns find candidate credentials. Every candidate's value is then counted over the whole corpus
-by distinct repositories and owners: a value that many owners have is a copied example, one that a
-single owner or two have looks live. Everything runs on built-in SQL functions.
+by distinct repositories and owners: a value that many owners or many repositories have is a copied
+example, one that a single owner or two keep in a few repositories looks live. Everything runs on built-in SQL functions.
 """
 
 from __future__ import annotations
@@ -67,16 +67,19 @@ def find_candidates(docs: DataFrame, repository: str, owner: str) -> tuple[DataF
     return scanned.select("row", "doc_id"), found
 
 
-def judge_candidates(found: DataFrame, most_owners: int = 2) -> DataFrame:
-    """Add ``live``: whether at most ``most_owners`` owners in the corpus have the candidate's value.
+def judge_candidates(found: DataFrame, most_owners: int = 2, most_repositories: int = 3) -> DataFrame:
+    """Add ``live``: whether few enough owners and few enough repositories in the corpus have the candidate's value.
 
     Values are compared by hash and counted per repository and owner before they are brought
     together, so a value copied into a large share of all documents is no burden.
     """
     found = found.withColumn("hash", F.sha2("value", 256))
     places = found.groupBy("hash", "repository", "owner").agg(F.count("*").alias("copies"))
-    spread = places.groupBy("hash").agg(F.countDistinct("owner").alias("owners"))
-    return found.join(spread, "hash").withColumn("live", F.col("owners") <= most_owners).drop("hash")
+    spread = places.groupBy("hash").agg(
+        F.countDistinct("owner").alias("owners"), F.countDistinct("repository").alias("repositories")
+    )
+    live = (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)
+    return found.join(spread, "hash").withColumn("live", live).drop("hash", "repositories")
 
 
 def scan_secrets(docs: DataFrame, repository: str = "concat_ws('/', source, lang)", owner: str = "source") -> DataFrame:
