@@ -33,7 +33,9 @@ def _matches(kind: str, pattern: str, group: int) -> Column:
 
 
 def find_candidates(docs: DataFrame, repository: str, owner: str) -> tuple[DataFrame, DataFrame]:
-    """All rows of ``docs`` with a row number, and one row per candidate: kind, span, value, repository, owner.
+    """All rows of ``docs`` with a row number and a hash of the text, and one row per candidate.
+
+    A candidate has its kind, span, value, repository and owner.
 
     Spans count code points and exclude their end. Matches of one kind do not overlap.
     """
@@ -41,6 +43,7 @@ def find_candidates(docs: DataFrame, repository: str, owner: str) -> tuple[DataF
         docs.select(
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
+            F.xxhash64("text").alias("text_hash"),
             F.expr(repository).alias("repository"),
             F.expr(owner).alias("owner"),
             *[_matches(kind, pattern, group) for kind, pattern, group, _ in PATTERNS],
@@ -64,7 +67,7 @@ def find_candidates(docs: DataFrame, repository: str, owner: str) -> tuple[DataF
     found = each[0]
     for more in each[1:]:
         found = found.union(more)
-    return scanned.select("row", "doc_id"), found
+    return scanned.select("row", "doc_id", "text_hash"), found
 
 
 def judge_candidates(found: DataFrame, most_owners: int = 2, most_repositories: int = 3) -> DataFrame:
@@ -113,11 +116,16 @@ def scan_secrets(docs: DataFrame, repository: str = "concat_ws('/', source, lang
 
 
 def redact_secrets(docs: DataFrame, repository: str = "concat_ws('/', source, lang)", owner: str = "source") -> DataFrame:
-    """``docs`` with every live-looking secret in ``text`` replaced by ``<secret>``; all rows and columns stay."""
+    """``docs`` with every live-looking secret in ``text`` replaced by ``<secret>``; all rows and columns stay.
+
+    Secrets go back to their texts by doc_id and a hash of the text, so rows without a doc_id are covered
+    and do not gather in one group.
+    """
     numbered = docs.select("doc_id", "source", "lang", "text")
     rows, found = find_candidates(numbered, repository, owner)
     live = judge_candidates(found).where("live").join(rows, "row")
-    values = live.groupBy("doc_id").agg(F.sort_array(F.collect_set("value"), asc=False).alias("secret_values"))
+    values = live.groupBy(F.col("doc_id").alias("secret_doc"), "text_hash").agg(F.sort_array(F.collect_set("value"), asc=False).alias("secret_values"))
     text = F.expr("aggregate(coalesce(secret_values, array()), text, (t, v) -> replace(t, v, '<secret>'))")
-    joined = docs.join(values.withColumnRenamed("doc_id", "secret_doc"), F.col("doc_id") == F.col("secret_doc"), "left")
+    same = F.col("doc_id").eqNullSafe(F.col("secret_doc")) & (F.xxhash64("text") == F.col("text_hash"))
+    joined = docs.join(values, same, "left")
     return joined.withColumn("text", text).select(*docs.columns)
