@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from worktrace.llm.frames import bounded_sample, map_texts
+from worktrace.llm.frames import map_texts
 
 #: Length of a profile, and of the list taken from a text.
 PROFILE = 400
@@ -46,12 +46,15 @@ def _ngram_lists(texts: list[str]) -> dict:
     return {"gram": [g for g, _ in both], "n": [n for _, n in both]}
 
 
-def learn_profiles(docs: DataFrame, most_docs: int = 5000) -> dict[str, np.ndarray]:
-    """Profiles of the languages named in ``lang``, from a sample of about ``most_docs`` labelled documents.
+def learn_profiles(docs: DataFrame, most_docs: int = 1250) -> dict[str, np.ndarray]:
+    """Profiles of the languages named in ``lang``, each from about ``most_docs`` of its documents.
 
-    What reaches the driver is ``PROFILE`` numbers per language.
+    A language with no more documents than that is learned from all of them, however rare it is. What reaches the driver is ``PROFILE`` numbers per language.
     """
-    sample = bounded_sample(docs.where("lang IS NOT NULL AND text IS NOT NULL"), most_docs)
+    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
+    shares = labelled.groupBy("lang").agg((most_docs / F.count("*")).alias("share"))
+    drawn = F.expr("pmod(xxhash64(doc_id, text), 1000000000) < share * 1000000000")
+    sample = labelled.join(F.broadcast(shares), "lang").where(drawn)
     grams = map_texts(sample, ["lang"], "gram ARRAY<BIGINT>, n ARRAY<BIGINT>", _ngram_lists)
     pairs = grams.select("lang", F.explode(F.arrays_zip("gram", "n")).alias("x"))
     counts = pairs.groupBy("lang", F.col("x.gram").alias("gram")).agg(F.sum("x.n").alias("n"))
