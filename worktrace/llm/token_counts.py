@@ -116,11 +116,13 @@ def recount_tokens(counted: DataFrame, ranks: bytes) -> DataFrame:
     ``counted`` holds the columns of :func:`count_tokens` and ``edits``, an array of structs
     ``position``, ``removed`` and ``inserted`` in characters, applied in order. Positions outside
     the text are moved to its nearest end; null parts of an edit count as 0 or as nothing. Returns
-    ``doc_id``, the new ``text``, ``tree`` and ``n_tokens``, and ``n_encoded``, the characters
-    that had to be encoded anew.
+    ``doc_id``, the new ``text``, ``tree`` and ``n_tokens``, ``n_encoded``, the characters that had
+    to be encoded anew, and ``n_tokens_before``, the count before the edits.
     """
     rows = counted.select("doc_id", "text", "tree", "edits")
-    schema = counted.select("doc_id", "text", "tree").schema.add("n_tokens", "long").add("n_encoded", "long")
+    schema = counted.select("doc_id", "text", "tree").schema
+    for name in ("n_tokens", "n_encoded", "n_tokens_before"):
+        schema = schema.add(name, "long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
@@ -132,13 +134,14 @@ def recount_tokens(counted: DataFrame, ranks: bytes) -> DataFrame:
                 for row in batch.slice(at, 500).to_pylist():
                     text, encoded = row["text"] or "", 0
                     tree = TokenTree(row["tree"]["chars"], row["tree"]["tokens"])
+                    before = tree.tokens[1]
                     for e in row["edits"] or []:
                         if e:
                             change = (e["position"] or 0, e["removed"] or 0, e["inserted"] or "")
                             text, tree, n = tree.edit(text, *change, encoding)
                             encoded += n
                     kept = {"chars": tree.chars, "tokens": tree.tokens}
-                    out.append((row["doc_id"], text, kept, tree.tokens[1], encoded))
+                    out.append((row["doc_id"], text, kept, tree.tokens[1], encoded, before))
                 columns = zip(*out, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, types, strict=True)], schema=types)
 
