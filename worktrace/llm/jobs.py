@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from worktrace.llm import (
     language_id,
+    merkle_manifest,
     mixing,
     near_duplicates,
     pii,
@@ -85,3 +86,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     vectors = vector_search.usable_vectors(read_table(spark, tables_dir, "embeddings"), "embedding")
     return vector_search.top_vectors(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's proof of being in the table, and whether it still holds after a loss of line breaks in half of them."""
+    damaged = F.expr("CASE WHEN crc32(CAST(doc_id AS STRING)) % 2 = 0 THEN replace(text, '\n', '') ELSE text END")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = read_table(spark, tables_dir, "documents")
+    return merkle_manifest.prove_rows(docs, columns, "source", "doc_id", {"text": damaged}).drop("path")
