@@ -14,6 +14,7 @@ from worktrace.llm import (
     quality_rules,
     secret_scan,
     sentencepiece_codec,
+    simhash_copies,
     toxicity,
     vector_search,
 )
@@ -94,3 +95,8 @@ def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     columns = ["doc_id", "source", "lang", "n_chars", "text"]
     docs = read_table(spark, tables_dir, "documents")
     return merkle_manifest.prove_rows(docs, columns, "source", "doc_id", {"text": damaged}).drop("path")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the group of documents with fingerprints close to it."""
+    return simhash_copies.simhash_copies(read_table(spark, tables_dir, "documents"))
