@@ -22,6 +22,8 @@ from worktrace.llm.frames import settle
 FAN = 3
 #: The number under which the tree over all subroots is kept; sources count from 0.
 TOP = -1
+#: The number of no tree.
+NOWHERE = -2
 #: Largest number of ancestors sent to all tasks at once, each with at most a few kilobytes of hashes.
 SENT_TO_ALL = 5_000
 
@@ -107,9 +109,11 @@ def _jump(nodes: DataFrame, step: int) -> DataFrame:
         above = F.broadcast(above)
     # Later jumps only land on nodes that lie at least twice as high, so the others are left behind.
     nodes = nodes.where(f"item IS NOT NULL OR id.tree = {TOP} OR id.height >= {2 * step}")
-    moved = nodes.where("up IS NOT NULL").join(above, F.col("up") == F.col("target"))
-    moved = moved.select("id", "item", F.col("next").alias("up"), F.concat("path", "more").alias("path"))
-    return nodes.where("up IS NULL").union(moved)
+    # A node that has arrived looks for a target that isn't there, a different one each, so that all spread evenly.
+    wanted = F.coalesce("up", _node(NOWHERE, F.col("id.height"), F.col("id.tree") + F.col("id.place")))
+    moved = nodes.join(above, wanted == F.col("target"), "left")
+    path = F.when(F.col("target").isNull(), F.col("path")).otherwise(F.concat("path", "more"))
+    return moved.select("id", "item", F.col("next").alias("up"), path.alias("path"))
 
 
 def prove_rows(docs: DataFrame, columns: list[str], group: str, order: str, later: dict[str, Column] | None = None) -> DataFrame:
@@ -148,7 +152,7 @@ def prove_rows(docs: DataFrame, columns: list[str], group: str, order: str, late
         F.when(F.lit(trees > 1), _node(TOP, 0, F.col("tree"))).alias("up"),
         F.expr("filter(array(named_struct('before', X'', 'after', X'')), x -> false)").alias("path"),
     )
-    nodes = settle(_union([alone, *(_pointers(r, trees) for r in [*runs, *top_runs])]))
+    nodes = settle(_union([alone, *(_pointers(r, trees) for r in [*runs, *top_runs])]).repartition("id"))
     jumps = math.ceil(math.log2(max(1, len(runs)) + len(top_runs)))
     for k in range(jumps):
         nodes = _jump(nodes, 2**k)
