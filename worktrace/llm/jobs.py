@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worktrace.llm import (
+    collocations,
     language_id,
     merkle_manifest,
     mixing,
@@ -100,3 +101,8 @@ def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of documents with fingerprints close to it."""
     return simhash_copies.simhash_copies(read_table(spark, tables_dir, "documents"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's phrases whose words belong together most."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
