@@ -4,10 +4,10 @@ Only the longest windows are counted: from every word on, up to five words of th
 padded where the piece ends. One ROLLUP over the five columns then sums ever shorter beginnings,
 which gives the frequency of every phrase of one to five words without counting each length apart.
 
-A phrase can only be frequent if each pair of neighbours in it is. A first pass over the texts counts
-pairs by hash, and windows end before a pair that is too rare, so most of them shrink to a word or two
-before anything is shuffled. The filter that carries this has a fixed size. On a corpus that fills it,
-fewer windows shrink, and the counts stay the same.
+A phrase can only be frequent if all shorter ones in it are. Two passes over the texts first count
+pairs and then triples of neighbouring words by hash, and windows end before one that is too rare, so
+most of them shrink to a word or two before anything is shuffled. The filters that carry this have a
+fixed size. On a corpus that fills them, fewer windows shrink, and the counts stay the same.
 """
 
 from __future__ import annotations
@@ -28,66 +28,90 @@ LONGEST = 5
 WORDS = [f"w{k}" for k in range(1, LONGEST + 1)]
 #: A-Z become a-z, marks and line breaks that end a piece a line feed, and tabs a space.
 _CLEAN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
-#: Hash values that pairs are counted by, and bits of the filter of frequent ones (16 MB).
-PAIR_HASHES, FILTER_BITS = 1 << 40, 1 << 27
+#: Word runs that are counted beforehand.
+CHECKED = (2, 3)
+#: Hash values that they are counted by, and bits of the filter of frequent ones (16 MB each).
+RUN_HASHES, FILTER_BITS = 1 << 40, 1 << 27
 #: Bits that one row of the filter holds.
 BITMAP = 32_768
+#: Most languages whose word totals are sent to all tasks.
+SENT_TO_ALL = 5_000
 #: Phrases of one language ranked by one task before the best are brought together.
 RANKED_TOGETHER = 100_000
 
 
+def _later(flags: np.ndarray, k: int) -> np.ndarray:
+    """For every word the flag of the one ``k`` words on, false where there is none."""
+    return np.concatenate([flags[k:], np.zeros(min(k, len(flags)), bool)])
+
+
 class _Pieces:
-    """The words of several texts in a row: hashes, places in ``data``, languages, and which pairs are neighbours."""
+    """The words of several texts in a row: their hashes, places in ``data``, texts and languages."""
 
     def __init__(self, texts: list[str], langs: pa.Array):
         coded = [t.encode("utf-8", "surrogatepass").translate(_CLEAN) for t in texts]
         self.hashes, self.text = word_hashes(coded)
         self.data = b"\n".join(coded) + b"\n"
         data = np.frombuffer(self.data, np.uint8)
-        inside = (data != 32) & (data != 10)
-        edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+        edges = np.flatnonzero(np.diff((data != 32) & (data != 10), prepend=False, append=False))
         self.starts, self.ends = edges[::2], edges[1::2]
         piece = np.searchsorted(np.flatnonzero(data == 10), self.starts)
+        self.joined = np.concatenate([piece[1:] == piece[:-1], np.zeros(min(1, len(piece)), bool)])
         names = langs.dictionary_encode()
-        keys, _ = word_hashes([b"x" + (n or "").encode() for n in names.dictionary.to_pylist()] or [b"x"])
-        self.lang = mix(keys)[np.asarray(names.indices)][self.text] if len(self.text) else np.empty(0, np.uint64)
-        self.joined = piece[1:] == piece[:-1]
-        self.pairs = (run_hashes(self.hashes, 2) ^ self.lang[:-1]) & np.uint64(PAIR_HASHES - 1)
-
-
-def _frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """A bit for every pair of neighbouring words, by its hash; set for all that occur ``least`` times in a language."""
+        keys, _ = word_hashes([b"x" + n.encode() for n in names.dictionary.to_pylist()])
+        self.lang = mix(keys)[np.asarray(names.indices)][self.text]
+
+    def runs(self, size: int) -> np.ndarray:
+        """A hash of the ``size`` words from each word on and of their language; 0 at the end."""
+        found = run_hashes(self.hashes, size)
+        found = (found ^ self.lang[: len(found)]) & np.uint64(RUN_HASHES - 1)
+        return np.concatenate([found, np.zeros(len(self.hashes) - len(found), np.uint64)])
+
+    def held(self, filters: list[np.ndarray]) -> list[np.ndarray]:
+        """For each column of the windows, whether the window from a word on still holds a word there."""
+        frequent = []
+        for size, filled in zip(CHECKED, filters):
+            place = self.runs(size) & np.uint64(FILTER_BITS - 1)
+            bits = filled[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)
+            frequent.append((size, bits & 1 == 1))
+        columns = [np.ones(len(self.hashes), bool)]
+        for k in range(1, LONGEST):
+            held = columns[-1] & _later(self.joined, k - 1)
+            for size, flags in frequent:
+                if size <= k + 1:
+                    held &= _later(flags, k + 1 - size)
+            columns.append(held)
+        return columns
+
+
+def _frequent_runs(texts: DataFrame, size: int, filters: list[np.ndarray], least: int) -> np.ndarray:
+    """A bit for every run of ``size`` words, by its hash; set for all that occur ``least`` times in a language."""
+    known = texts.sparkSession.sparkContext.broadcast(filters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, part in text_slices(batch):
                 pieces = _Pieces(part, rows.column("lang"))
-                pairs, n = np.unique(pieces.pairs[pieces.joined], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n)], names=["pair", "n"])
+                found, n = np.unique(pieces.runs(size)[pieces.held(known.value)[size - 1]], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["run", "n"])
 
-    counts = texts.mapInArrow(run, "pair BIGINT, n BIGINT").groupBy("pair").agg(F.sum("n").alias("n"))
-    bit = F.col("pair") % FILTER_BITS
-    kept = counts.where(F.col("n") >= least).select(F.expr("pair").alias("pair"), bit.alias("bit"))
-    maps = kept.groupBy((F.floor(F.col("bit") / BITMAP)).alias("row")).agg(F.bitmap_construct_agg(F.col("bit") % BITMAP).alias("bits"))
-    found = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in maps.toLocalIterator():  # at most 4096 rows of 4 KB
-        found[row.row * BITMAP // 8 : (row.row + 1) * BITMAP // 8] = np.frombuffer(row.bits, np.uint8)
-    return found
+    counts = texts.mapInArrow(run, "run BIGINT, n BIGINT").groupBy("run").agg(F.sum("n").alias("n"))
+    kept = counts.where(F.col("n") >= least).select((F.col("run") % FILTER_BITS).alias("bit"))
+    maps = kept.groupBy(F.expr(f"bit DIV {BITMAP}").alias("row")).agg(F.bitmap_construct_agg(F.col("bit") % BITMAP).alias("bits"))
+    filled = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in maps.collect():  # at most 4096 rows of 4 KB
+        filled[row.row * BITMAP // 8 : (row.row + 1) * BITMAP // 8] = np.frombuffer(row.bits, np.uint8)
+    return filled
 
 
-def _windows(pieces: _Pieces, langs: pa.Array, filled: np.ndarray) -> pa.RecordBatch:
+def _windows(pieces: _Pieces, langs: pa.Array, filters: list[np.ndarray]) -> pa.RecordBatch:
     """Each different window of ``pieces`` with its number of occurrences."""
     n = len(pieces.hashes)
-    places = pieces.pairs & np.uint64(FILTER_BITS - 1)
-    bits = filled[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1
-    follows = np.append(pieces.joined & (bits == 1), [False] * min(1, n))
-    held = np.ones(n, bool)
-    key, lead = pieces.lang.copy(), []
-    for k in range(LONGEST):
+    key, lead = pieces.lang, []
+    for k, held in enumerate(pieces.held(filters)):
         at = np.minimum(np.arange(n) + k, max(0, n - 1))
         key = mix(key + np.where(held, pieces.hashes[at], np.uint64(0)) * np.uint64(2 * k + 3))
         lead.append((at, held))
-        held = held & follows[at]
     _, first, counts = np.unique(key, return_index=True, return_counts=True)
     at = np.stack([a[first] for a, _ in lead])
     held = np.stack([h[first] for _, h in lead])
@@ -106,12 +130,15 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     One more row per language, of size 0, counts all its words. Null languages are named ``und``.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    filled = docs.sparkSession.sparkContext.broadcast(_frequent_pairs(texts, least))
+    filters: list[np.ndarray] = []
+    for size in CHECKED:
+        filters.append(_frequent_runs(texts, size, filters, least))
+    known = docs.sparkSession.sparkContext.broadcast(filters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, part in text_slices(batch):
-                yield _windows(_Pieces(part, rows.column("lang")), rows.column("lang"), filled.value)
+                yield _windows(_Pieces(part, rows.column("lang")), rows.column("lang"), known.value)
 
     schema = ", ".join(f"{c} STRING" for c in ["lang", *WORDS])
     longest = texts.mapInArrow(run, f"{schema}, n BIGINT").groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
@@ -143,7 +170,8 @@ def collocations(docs: DataFrame, least: int = 100, best: int = 2000) -> DataFra
     parts = counts.where("size >= 1")
     cuts = cuts.join(parts.select("lang", F.col("phrase").alias("left"), F.col("n").alias("l")), ["lang", "left"])
     cuts = cuts.join(parts.select("lang", F.col("phrase").alias("right"), F.col("n").alias("r")), ["lang", "right"])
-    cuts = cuts.join(counts.where("size = 0").select("lang", "n"), "lang")
+    totals = counts.where("size = 0").select("lang", "n")
+    cuts = cuts.join(F.broadcast(totals) if totals.count() <= SENT_TO_ALL else totals, "lang")
     exact = "CAST({} AS DECIMAL(38, 0))"
     product = lambda *factors: reduce(lambda x, y: f"({x} * {y})", [exact.format(f) for f in factors])
     score = F.expr(f"{product('1000 * a', 'n')} DIV {product('l', 'r')}")
