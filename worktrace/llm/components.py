@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from worktrace.llm.frames import settle
 
+#: Up to this many links, neighbours are looked up in a table sent to all tasks (some megabytes) instead of a shuffle.
+SENT_TO_ALL = 100_000
+#: Links read by one task at least.
+READ_TOGETHER = 50_000
+
 
 def _ordered(links: DataFrame) -> DataFrame:
     """Each link once, as ``high`` and ``low`` end."""
@@ -15,6 +20,10 @@ def _ordered(links: DataFrame) -> DataFrame:
     )
 
 
+def _lookup(table: DataFrame, links: int) -> DataFrame:
+    return F.broadcast(table) if links <= SENT_TO_ALL else table
+
+
 def _state(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
 
@@ -30,12 +39,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = settle(_ordered(links))
     before = _state(links)
     while before[0]:
+        links = links.coalesce(before[0] // READ_TOGETHER + 1)
         both = links.select(F.col("high").alias("u"), F.col("low").alias("v")).union(links.select("low", "high"))
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        outward = both.where("v > u").join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+        outward = both.where("v > u").join(_lookup(least, before[0]), "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
         large = _ordered(outward)
         root = large.groupBy("high").agg(F.min("low").alias("m"))
-        inward = large.join(root, "high").select(F.col("low").alias("a"), F.col("m").alias("b"))
+        inward = large.join(_lookup(root, before[0]), "high").select(F.col("low").alias("a"), F.col("m").alias("b"))
         links = settle(_ordered(inward.union(root)))
         after = _state(links)
         if after == before:

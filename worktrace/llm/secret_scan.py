@@ -32,6 +32,17 @@ def _matches(kind: str, pattern: str, group: int) -> Column:
     return F.when(F.regexp_like("text", F.lit(pattern)), found).alias(kind)
 
 
+#: The text with everything at ``secret_places`` replaced. ``at`` is how far the text has been copied.
+_CUT = """
+aggregate(secret_places, named_struct('at', 0, 'parts', array('')),
+  (done, place) -> named_struct(
+    'at', greatest(done.at, place.end),
+    'parts', CASE WHEN place.start < done.at THEN done.parts
+             ELSE concat(done.parts, array(substring(text, done.at + 1, place.start - done.at), '<secret>')) END),
+  done -> concat(array_join(done.parts, ''), substring(text, done.at + 1)))
+"""
+
+
 def find_candidates(docs: DataFrame, repository: str, owner: str) -> tuple[DataFrame, DataFrame]:
     """All rows of ``docs`` with a row number and a hash of the text, and one row per candidate.
 
@@ -118,14 +129,15 @@ def scan_secrets(docs: DataFrame, repository: str = "concat_ws('/', source, lang
 def redact_secrets(docs: DataFrame, repository: str = "concat_ws('/', source, lang)", owner: str = "source") -> DataFrame:
     """``docs`` with every live-looking secret in ``text`` replaced by ``<secret>``; all rows and columns stay.
 
-    Secrets go back to their texts by doc_id and a hash of the text, so rows without a doc_id are covered
-    and do not gather in one group.
+    Texts are cut exactly where a secret was found. The same word elsewhere, and all else, stays as
+    it is; secrets that overlap are replaced together. They go back to their texts by doc_id and a
+    hash of the text, so rows without a doc_id are covered and do not gather in one group.
     """
     numbered = docs.select("doc_id", "source", "lang", "text")
     rows, found = find_candidates(numbered, repository, owner)
     live = judge_candidates(found).where("live").join(rows, "row")
-    values = live.groupBy(F.col("doc_id").alias("secret_doc"), "text_hash").agg(F.sort_array(F.collect_set("value"), asc=False).alias("secret_values"))
-    text = F.expr("aggregate(coalesce(secret_values, array()), text, (t, v) -> replace(t, v, '<secret>'))")
+    place = F.struct((F.col("end") - F.length("value")).cast("int").alias("start"), F.col("end").cast("int").alias("end"))
+    places = live.groupBy(F.col("doc_id").alias("secret_doc"), "text_hash").agg(F.sort_array(F.collect_set(place)).alias("secret_places"))
     same = F.col("doc_id").eqNullSafe(F.col("secret_doc")) & (F.xxhash64("text") == F.col("text_hash"))
-    joined = docs.join(values, same, "left")
-    return joined.withColumn("text", text).select(*docs.columns)
+    text = F.when(F.col("secret_places").isNull(), F.col("text")).otherwise(F.expr(_CUT))
+    return docs.join(places, same, "left").withColumn("text", text).select(*docs.columns)

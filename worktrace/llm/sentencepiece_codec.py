@@ -15,6 +15,7 @@ import re
 from collections.abc import Iterator
 from math import inf
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -167,6 +168,14 @@ class Transducer:
         text = b"".join([self.written[i] for i in ids]).decode("utf-8", "replace")
         return text[1:] if self.prefix and text.startswith(" ") else text
 
+    def decode_lists(self, lists: pa.ListArray) -> list[str]:
+        """The text of every list of ids, looked up for all of them at once; empty for a null list."""
+        pieces = pa.array(self.written, pa.large_binary()).take(lists.values)
+        places = np.frombuffer(pieces.buffers()[1], np.int64, len(pieces) + 1)[np.asarray(lists.offsets)].tolist()
+        written = memoryview(pieces.buffers()[2] or b"")
+        texts = [str(written[a:b], "utf-8", "replace") for a, b in zip(places, places[1:])]
+        return [t[1:] if self.prefix and t.startswith(" ") else t for t in texts]
+
 
 @functools.lru_cache(maxsize=2)
 def _transducer(model: bytes) -> Transducer:
@@ -191,7 +200,7 @@ def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 100):
                 rows = batch.slice(at, 100)
-                texts = [machine.decode(x.as_py() or []) for x in rows.column("pieces")]
+                texts = machine.decode_lists(rows.column("pieces"))
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], [*rows.schema.names, "text"])
 
     return encoded.select("doc_id", "pieces").mapInArrow(run, encoded.select("doc_id", "pieces").schema.add("text", "string"))
