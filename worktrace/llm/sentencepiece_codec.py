@@ -53,6 +53,7 @@ class Transducer:
         self.dear = max(self.cost.values()) + 10
         self.longest = max(map(len, self.cost))
         self.written = [self._output(p, kinds) for p in spec.pieces]
+        self.outputs = pa.array(self.written, pa.large_binary())
         self.reach: dict[str, int] = {}
         for piece in self.cost:
             self.reach[piece[:2]] = max(len(piece), self.reach.get(piece[:2], 1))
@@ -170,8 +171,9 @@ class Transducer:
 
     def decode_lists(self, lists: pa.ListArray) -> list[str]:
         """The text of every list of ids, looked up for all of them at once; empty for a null list."""
-        pieces = pa.array(self.written, pa.large_binary()).take(lists.values)
-        places = np.frombuffer(pieces.buffers()[1], np.int64, len(pieces) + 1)[np.asarray(lists.offsets)].tolist()
+        offsets = np.asarray(lists.offsets)
+        pieces = self.outputs.take(lists.values.slice(offsets[0], offsets[-1] - offsets[0]))
+        places = np.frombuffer(pieces.buffers()[1], np.int64, len(pieces) + 1)[offsets - offsets[0]].tolist()
         written = memoryview(pieces.buffers()[2] or b"")
         texts = [str(written[a:b], "utf-8", "replace") for a, b in zip(places, places[1:])]
         return [t[1:] if self.prefix and t.startswith(" ") else t for t in texts]
