@@ -11,6 +11,7 @@ import pytest
 
 from worktrace.plans import activity_jobs as A
 from worktrace.plans import export_jobs as X
+from worktrace.plans import insight_jobs as I
 from worktrace.plans import operator_jobs as O
 from worktrace.plans import report_jobs as R
 from worktrace.plans import text_jobs as T
@@ -71,6 +72,17 @@ CASES = [
     (T.scan_delimited, T.SCAN_DELIMITED_SQL),
     (T.external_table, T.EXTERNAL_TABLE_SQL),
     (T.people_rows, T.PEOPLE_ETL_SQL),
+    (I.employee_sync, I.EMPLOYEE_SYNC_SQL),
+    (I.unusual_days, I.UNUSUAL_DAYS_SQL),
+    (I.log_gaps, I.LOG_GAPS_SQL),
+    (I.summary_history, I.SUMMARY_HISTORY_SQL),
+    (I.office_occupancy, I.OFFICE_OCCUPANCY_SQL),
+    (I.log_file_audit, I.LOG_FILE_AUDIT_SQL),
+    (I.weekly_report, I.WEEKLY_REPORT_SQL),
+    (I.summary_export_roundtrip, I.SUMMARY_EXPORT_ROUNDTRIP_SQL),
+    (I.working_time_by_host, I.WORKING_TIME_BY_HOST_SQL),
+    (I.work_stretches, I.WORK_STRETCHES_SQL),
+    (I.absence_periods, I.ABSENCE_PERIODS_SQL),
     (O.scan_table, O.SCAN_TABLE_SQL),
     (O.sql_query, O.SQL_QUERY_SQL),
     (O.project_columns, O.PROJECT_COLUMNS_SQL),

@@ -53,6 +53,17 @@ def test_log_folder_to_csv_summary_and_no_overwrite(spark, scratch):
         activity_jobs.summarize_log_folder(spark, logs, out)
 
 
+def test_each_log_is_read_by_its_own_first_line(spark, scratch):
+    logs = os.path.join(scratch, "mixed logs")
+    day = dt.date(2024, 3, 4)
+    _write_log(logs, "usrlog_a.csv", _day_rows(day, "mouse", "AI", 1))
+    _write_log(logs, "usrlog_b.csv", _day_rows(day, "DateTime", "AN", 5), header="mouse,host,sample_id,user_name,keyboard,DateTime")
+    open(os.path.join(logs, "usrlog_empty.csv"), "w").close()
+    got = sorted((r.source_file, r.user_name, r.sample_id, r.keyboard, r.mouse) for r in files.read_log_directory(spark, logs).collect())
+    assert [r[:3] for r in got] == [("usrlog_a.csv", "mouse", None)] * 2 + [("usrlog_b.csv", "DateTime", 5), ("usrlog_b.csv", "DateTime", 6)]
+    assert got[2][3:] == (3.0, 1.0) and got[3][3:] == (None, 0.0)
+
+
 def test_log_folder_without_a_needed_column_fails(spark, scratch):
     logs = os.path.join(scratch, "bad")
     _write_log(logs, "usrlog_2024-03-04.csv", _day_rows(dt.date(2024, 3, 4), "a@example.test", "AA", 1),

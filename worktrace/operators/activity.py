@@ -56,6 +56,8 @@ DEFAULT_OFFICE_END = "19:30:00"
 DEFAULT_MIN_RUN = 5
 DEFAULT_SAMPLE_SECONDS = 300
 DEFAULT_BUCKET_SECONDS = 60
+#: Copies of one sample that are written out from one row at a time.
+COPIES_AT_ONCE = 10_000
 
 USER_DAY = ["user_name", "work_date"]
 SUMMARY_COLUMNS = ["user_name", "work_date", "start_time", "end_time", "idle_seconds", "working_seconds"]
@@ -385,7 +387,8 @@ class IdleScan:
 
         A weighted row stands for ``w`` identical samples in a row; it is
         expanded back here, the copies of an idle sample taking consecutive
-        counts.
+        counts. It is first cut into pieces of bounded size, so any number of
+        copies fits in memory.
         """
         running = f"OVER ({self._BUCKET} {self._RUNNING})"
         s = self.labelled_samples().selectExpr(
@@ -396,15 +399,18 @@ class IdleScan:
             "ELSE 0 END AS k_local",
         )
         carry = self.grouped_buckets().select(*self.key, "carry_in")
-        return s.join(carry, self.key, "inner").selectExpr(
-            "sample_id",
-            "user_name",
-            "work_date",
-            "ts",
-            "CASE WHEN NOT idle THEN array_repeat(CAST(0 AS BIGINT), CAST(w AS INT)) "
-            "ELSE sequence(CAST(k_local + CASE WHEN c = 0 THEN carry_in ELSE 0 END - w + 1 AS BIGINT), "
-            "CAST(k_local + CASE WHEN c = 0 THEN carry_in ELSE 0 END AS BIGINT)) END AS ks",
-        ).selectExpr("sample_id", "user_name", "work_date", "ts", "explode(ks) AS k")
+        columns = ["sample_id", "user_name", "work_date", "ts"]
+        pieces = s.join(carry, self.key, "inner").selectExpr(
+            *columns,
+            "idle",
+            "w",
+            "k_local + CASE WHEN c = 0 THEN carry_in ELSE 0 END - w AS k_before",
+            f"explode(sequence(0L, w - 1, {COPIES_AT_ONCE}L)) AS piece",
+        )
+        copies = pieces.selectExpr(
+            *columns, "idle", "k_before", f"explode(sequence(piece, least(piece + {COPIES_AT_ONCE - 1}, w - 1))) AS copy"
+        )
+        return copies.selectExpr(*columns, "CAST(CASE WHEN idle THEN k_before + copy + 1 ELSE 0 END AS BIGINT) AS k")
 
 
 def summarize(

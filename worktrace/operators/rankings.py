@@ -60,6 +60,13 @@ def enrich_minutes(exports: DataFrame) -> DataFrame:
     return out.where(F.col("working_minutes").isNotNull() & F.col("idle_minutes").isNotNull())
 
 
+def unfit_minutes(exports: DataFrame) -> DataFrame:
+    """``file_name, row_no`` of rows whose times read well but whose minutes do not fit in 32 bits."""
+    readable = F.col("working_hours").rlike(_HOUR_MINUTE) & F.col("idle_time").rlike(_HOUR_MINUTE)
+    fits = _minutes("working_hours").isNotNull() & _minutes("idle_time").isNotNull()
+    return exports.where(readable & ~fits).select("file_name", "row_no")
+
+
 def user_buckets(store: DataFrame) -> DataFrame:
     """Per user: loaded rows and plain means of working and idle minutes."""
     return (

@@ -8,11 +8,12 @@ returns a DataFrame; nothing is collected. ``activity_samples`` columns are
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from worktrace.operators import activity, layouts, reports
 from worktrace.session import read_table, scratch_path
 from worktrace.sources.files import read_log_directory
-from worktrace.sources.sinks import read_csv_back, write_csv_new
+from worktrace.sources.sinks import read_csv_back, read_layout_file, write_csv_new, write_layout
 
 SUMMARY_DDL = (
     "user_name STRING, work_date DATE, start_time TIMESTAMP_NTZ, end_time TIMESTAMP_NTZ, "
@@ -37,19 +38,27 @@ def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary_table(spark, tables_dir)
 
 
-def daily_summary_lagged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The summary with lagged idle credit, in the dated text layout."""
-    return layouts.to_dated_layout(activity.daily_summary(samples_table(spark, tables_dir), lagged=True))
+def _as_file(spark: SparkSession, summary: DataFrame, layout: str, output_dir: str | None) -> DataFrame:
+    """Write ``summary`` in a layout as CSV with a header into a new folder, and return what the files hold."""
+    out = output_dir or scratch_path(spark, "summary-file")
+    write_layout(summary, layout, out)
+    rows = read_layout_file(spark, layout, out)
+    return rows.withColumn("date", F.to_date("date")) if "date" in rows.columns else rows
 
 
-def daily_summary_pandas_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The summary as date-time text, durations anchored at midnight."""
-    return layouts.to_pandas_layout(summary_table(spark, tables_dir))
+def daily_summary_lagged(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The summary with lagged idle credit, written in the dated text layout."""
+    return _as_file(spark, activity.daily_summary(samples_table(spark, tables_dir), lagged=True), "dated", output_dir)
 
 
-def daily_summary_time_only(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The summary as 24-hour ``HH:mm:ss`` values; negative working time wraps."""
-    return layouts.to_time_only_layout(summary_table(spark, tables_dir))
+def daily_summary_pandas_layout(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The summary written as date-time text, durations anchored at midnight."""
+    return _as_file(spark, summary_table(spark, tables_dir), "pandas", output_dir)
+
+
+def daily_summary_time_only(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The summary written as 24-hour ``HH:mm:ss`` values; negative working time wraps."""
+    return _as_file(spark, summary_table(spark, tables_dir), "time_only", output_dir)
 
 
 def encode_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

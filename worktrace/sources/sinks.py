@@ -11,7 +11,9 @@ import datetime as _dt
 import uuid
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
+from worktrace.operators.layouts import ENCODERS, FILE_COLUMNS
 from worktrace.sources.attempts import commit_attempt, committed_attempts
 
 # Timestamps keep their microseconds in CSV text; whole seconds read back unchanged.
@@ -74,3 +76,38 @@ def latest_run(spark: SparkSession, output_dir: str) -> str | None:
 def read_csv_back(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a CSV folder written by these writers, with its schema."""
     return spark.read.option("header", True).option("timestampNTZFormat", CSV_TIMESTAMP_READ).schema(schema).csv(path)
+
+
+def write_layout(summary: DataFrame, layout: str, root: str) -> str:
+    """Write a daily summary in a stored layout as CSV with a header into the new folder ``<root>/<layout>``.
+
+    Every value is quoted, so logins keep their commas, quotes, backslashes and line breaks.
+    """
+    path = f"{root.rstrip('/')}/{layout}"
+    writer = ENCODERS[layout](summary).write.mode("errorifexists").option("header", True).option("quoteAll", True)
+    writer = writer.option("escape", '"').option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    return path
+
+
+def read_layout_file(spark: SparkSession, layout: str, root: str) -> DataFrame:
+    """The rows of ``<root>/<layout>`` as text, in the layout's own columns."""
+    schema = ", ".join(f"`{c}` STRING" for c in FILE_COLUMNS[layout])
+    reader = spark.read.schema(schema).option("header", True).option("multiLine", True)
+    # No value is missing, so an empty one is an empty text; a NULL would be this mark.
+    return reader.option("escape", '"').option("nullValue", "\x00").csv(f"{root.rstrip('/')}/{layout}")
+
+
+def read_layout(spark: SparkSession, layout: str, root: str) -> DataFrame:
+    """The rows of ``<root>/<layout>`` as text, in the columns that the export decoder reads."""
+    columns = FILE_COLUMNS[layout]
+    return read_layout_file(spark, layout, root).select(
+        F.concat(F.lit(f"{layout}/"), "_metadata.file_name").alias("file_name"),
+        F.lit(None).cast("int").alias("row_no"),
+        "user_name",
+        (F.col("date") if "date" in columns else F.lit(None).cast("string")).alias("work_date"),
+        "idle_time",
+        F.col("working_hour" if layout == "spark" else "working_hours").alias("working_hours"),
+        "start_time",
+        "end_time",
+    )
