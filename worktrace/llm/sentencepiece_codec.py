@@ -56,10 +56,12 @@ class Transducer:
         self.outputs = pa.array(self.written, pa.large_binary())
         self.reach: dict[str, int] = {}
         for piece in self.cost:
-            self.reach[piece[:2]] = max(len(piece), self.reach.get(piece[:2], 1))
+            self.reach[piece[:3]] = max(len(piece), self.reach.get(piece[:3], 2))
         self.units = self._unit_pattern()
         self.known: dict[str, list[int]] = {}
+        self.older: dict[str, list[int]] = {}
         self.follows: dict[tuple[str, str], bool] = {}
+        self.edges: dict[str, list[list[tuple[str, float, float]]] | None] = {}
 
     def _unit_pattern(self) -> re.Pattern:
         """Cuts a text where no piece can cross: at line breaks, before spaces, and between a word and most marks."""
@@ -88,13 +90,55 @@ class Transducer:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
+    def _edges(self, piece: str) -> list[list[tuple[str, float, float]]] | None:
+        """The parts that begin ``piece`` and those that end it while it is merged, each with the costs of the merges
+        that make and use it; None if merging does not end in ``piece`` or its costs do not rise from merge to merge."""
+        if piece in self.edges:
+            return self.edges[piece]
+        parts, cost, at_ends = list(piece), -inf, [[], []]
+        made = [-inf, -inf]
+        while len(parts) > 1:
+            joined = [self.cost.get(a + b, inf) for a, b in zip(parts, parts[1:])]
+            least = min(joined)
+            if least == inf or least < cost:
+                break
+            at, cost = joined.index(least), least
+            for side, touched in enumerate((at == 0, at == len(parts) - 2)):
+                if touched:
+                    at_ends[side].append((parts[-side], made[side], cost))
+                    made[side] = cost
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        for side in (0, 1):
+            at_ends[side].append((piece, made[side], inf))
+        self.edges[piece] = at_ends if len(parts) == 1 else None
+        return self.edges[piece]
+
+    def _stay_apart(self, before: str, piece: str) -> bool:
+        """Whether merging the text of two pieces leaves just those two.
+
+        It does unless the parts at their border merge with each other before they merge with their own
+        neighbours; of equal merges the left one comes first.
+        """
+        left, right = self._edges(before), self._edges(piece)
+        if left is None or right is None:
+            return self._merge(before + piece) == [before, piece]
+        i = j = 0
+        while i < len(left[1]) and j < len(right[0]):
+            (a, a_made, a_used), (b, b_made, b_used) = left[1][i], right[0][j]
+            across = self.cost.get(a + b, inf)
+            if across <= max(a_made, b_made):
+                return self._merge(before + piece) == [before, piece]
+            if across < a_used and across <= b_used and across < inf:
+                return False
+            i, j = (i + 1, j) if a_used <= b_used else (i, j + 1)
+        return True
+
     def _may_follow(self, before: str, piece: str) -> bool:
-        key = (before, piece)
-        if key not in self.follows:
-            if len(self.follows) >= REMEMBERED:
-                self.follows.clear()
-            self.follows[key] = self._merge(before + piece) == ([before, piece] if before else [piece])
-        return self.follows[key]
+        if len(self.follows) >= REMEMBERED:
+            self.follows.clear()
+        allowed = self._stay_apart(before, piece) if before else self._merge(piece) == [piece]
+        self.follows[before, piece] = allowed
+        return allowed
 
     def _only_path(self, unit: str) -> list[str]:
         """The one path of a merge model on which every piece may follow the one before.
@@ -102,24 +146,28 @@ class Transducer:
         Only one path reaches any position, so a position that leads nowhere is never tried again.
         """
         path, ends, dead, size = [""], [0], set(), len(unit)
-        limit = size
-        while ends[-1] < size:
-            start = ends[-1]
-            end = min(start + self.reach.get(unit[start : start + 2], 1), limit)
+        cost, reach, follows = self.cost, self.reach, self.follows
+        start, limit, before = 0, size, ""
+        while start < size:
+            end = start + reach.get(unit[start : start + 3], 2)
+            if end > limit:
+                end = limit
             while end > start:
                 piece = unit[start:end]
-                known = piece in self.cost or end == start + 1
-                if known and end not in dead and self._may_follow(path[-1], piece):
-                    break
+                if (piece in cost or end == start + 1) and end not in dead:
+                    allowed = follows.get((before, piece))
+                    if allowed or (allowed is None and self._may_follow(before, piece)):
+                        break
                 end -= 1
             if end > start:
                 path.append(piece)
                 ends.append(end)
-                limit = size
+                start, limit, before = end, size, piece
             else:
                 dead.add(start)
                 limit = ends.pop() - 1
                 path.pop()
+                start, before = ends[-1], path[-1]
         return path[1:]
 
     def _cheapest_path(self, unit: str) -> list[str]:
@@ -159,9 +207,12 @@ class Transducer:
         for unit in self.units.findall(text):
             path = known.get(unit)
             if path is None:
+                path = self.older.get(unit) or self._shortest_path(unit)
                 if len(known) >= REMEMBERED:
-                    known.clear()
-                path = known[unit] = self._shortest_path(unit)
+                    # Units met since the last change stay at hand, so common ones are never worked out again.
+                    self.older, self.known = known, {}
+                    known = self.known
+                known[unit] = path
             ids += path
         return ids
 
