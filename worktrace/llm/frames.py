@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from worktrace.session import ensure_checkpoint_dir
 
@@ -61,6 +62,12 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def lookup(table: DataFrame, most: int = 10_000) -> DataFrame:
+    """``table``, settled; of up to ``most`` rows it is sent to all tasks, so that rows joined with it stay where they are."""
+    table = settle(table)
+    return F.broadcast(table) if table.count() <= most else table
+
+
 def bounded_sample(docs: DataFrame, most: int, seed: int = 0) -> DataFrame:
     """About ``most`` rows of ``docs``, chosen by a hash of ``doc_id``; all rows when there are no more than that."""
     total = docs.select("doc_id").count()

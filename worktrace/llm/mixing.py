@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from worktrace.llm.frames import settle
+from worktrace.llm.frames import lookup, settle
 
 #: Documents whose order is worked out together when a source's last epoch ends among them.
 ORDERED_TOGETHER = 2000
@@ -78,7 +78,7 @@ def mix_sources(
     leaves = settle(sized.groupBy(*levels).agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("documents")).where("tokens > 0"))
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
     planned = leaf_budgets(leaves, levels, total * budget_share, max_epochs, weights or {})
-    planned = settle(
+    planned = lookup(
         planned.withColumn("full", F.floor(F.col("budget") / F.col("tokens")))
         .withColumn("left", F.col("budget") - F.col("full") * F.col("tokens"))
         .withColumn("blocks", F.greatest(F.lit(1), F.ceil(F.col("documents") / ORDERED_TOGETHER)))

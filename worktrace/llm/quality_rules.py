@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worktrace.llm.frames import map_texts, settle
+from worktrace.llm.frames import lookup, map_texts, settle
 from worktrace.llm.hashing import mix, run_hashes, word_hashes
 
 _SPACES, _SYMBOLS, _MARKS = b" \t\n\r\x0b\f", b"#*$%&|<>", b"!?\"'(),-./:;=@[]^_`{}~+\\"
@@ -111,14 +111,14 @@ def _robust_centres(rows: DataFrame, steps: int) -> DataFrame:
     pairs = [(i, j) for i in range(k) for j in range(i, k)]
     medians = [F.percentile_approx(f"x{i}", 0.5).alias(f"c{i}") for i in range(k)]
     start = [F.lit(float(i == j) * FLOORS[i] ** 2).alias(f"s{i}{j}") for i, j in pairs]
-    centres = settle(rows.groupBy("stratum").agg(*medians).select("*", *start).mapInPandas(_shape, schema))
+    centres = lookup(rows.groupBy("stratum").agg(*medians).select("*", *start).mapInPandas(_shape, schema))
     for _ in range(steps):
         near = _distance(rows, centres)
-        limit = near.groupBy("stratum").agg(F.percentile_approx("distance", COVERED).alias("limit"))
+        limit = lookup(near.groupBy("stratum").agg(F.percentile_approx("distance", COVERED).alias("limit")))
         near = near.join(limit, "stratum").where("distance <= limit")
         means = [F.avg(f"x{i}").alias(f"c{i}") for i in range(k)]
         spread = [F.covar_pop(f"x{i}", f"x{j}").alias(f"s{i}{j}") for i, j in pairs]
-        centres = settle(near.groupBy("stratum").agg(*means, *spread).mapInPandas(_shape, schema))
+        centres = lookup(near.groupBy("stratum").agg(*means, *spread).mapInPandas(_shape, schema))
     return centres
 
 
@@ -137,7 +137,7 @@ def quality_rules(docs: DataFrame, most_distance: float = 15.0, steps: int = 3)
         .withColumn("row", F.monotonically_increasing_id())
     )
     sizes = measured.where("NOT base_failed").groupBy("stratum").agg(F.count("*").alias("n"))
-    small = sizes.where(f"n < {LEAST_GROUP}").select("stratum", F.lit("small groups").alias("shared"))
+    small = lookup(sizes.where(f"n < {LEAST_GROUP}").select("stratum", F.lit("small groups").alias("shared")))
     vectors = [F.expr(x).alias(f"x{i}") for i, x in enumerate(FEATURES)]
     rows = measured.where("NOT base_failed").join(small, "stratum", "left")
     rows = rows.select("row", F.coalesce("shared", "stratum").alias("stratum"), "n_words", *vectors)

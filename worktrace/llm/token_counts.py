@@ -11,10 +11,10 @@ from __future__ import annotations
 import base64
 import functools
 import os
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 
 from worktrace.llm.frames import map_texts
@@ -23,8 +23,8 @@ from worktrace.llm.frames import map_texts
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters after which a leaf ends at the next border.
 LEAF = 512
-#: A space between two other characters always starts a pre-token, whatever surrounds the three.
-_BORDER = re.compile(r"\S \S")
+#: White space after another character, and a mark after a letter, always start a pre-token, whatever surrounds the two.
+_BORDER = regex.compile(r"\P{White_Space}\p{White_Space}|\p{L}[^\p{White_Space}\p{L}\p{N}]")
 TREE = "STRUCT<chars: ARRAY<INT>, tokens: ARRAY<INT>>"
 
 
@@ -50,14 +50,21 @@ class TokenTree:
 
     @classmethod
     def build(cls, text: str, encoding) -> TokenTree:
+        return cls._over(*cls._leaves(text, encoding))
+
+    @staticmethod
+    def _leaves(text: str, encoding) -> tuple[list[int], list[int]]:
         borders = [0]
         while border := _BORDER.search(text, borders[-1] + LEAF):
             borders.append(border.start() + 1)
         parts = [text[a:b] for a, b in zip(borders, [*borders[1:], len(text)], strict=True)]
-        first = 1 << (len(parts) - 1).bit_length()
-        spare = [0] * (first - len(parts))
-        tree = cls([0] * first + [len(p) for p in parts] + spare, [0] * first)
-        tree.tokens += [len(encoding.encode_ordinary(p)) for p in parts] + spare
+        return [len(p) for p in parts], [len(encoding.encode_ordinary(p)) for p in parts]
+
+    @classmethod
+    def _over(cls, chars: list[int], tokens: list[int]) -> TokenTree:
+        first = 1 << (len(chars) - 1).bit_length()
+        spare = [0] * (first - len(chars))
+        tree = cls([0] * first + chars + spare, [0] * first + tokens + spare)
         for i in range(first - 1, 0, -1):
             tree._add_up(i)
         return tree
@@ -87,8 +94,11 @@ class TokenTree:
         right, right_start = self._find(min(position + removed, len(text) - 1))
         end = right_start + self.chars[right] + len(changed) - len(text)
         region = changed[start:end]
-        if len(region) > 8 * LEAF:  # too much for one leaf
-            return changed, TokenTree.build(changed, encoding), len(changed)
+        if len(region) > 8 * LEAF:  # too much for one leaf: new leaves stand between the others, which keep their counts
+            new = self._leaves(region, encoding)
+            sums = [old[self.first : left] + put + old[right + 1 :] for old, put in zip((self.chars, self.tokens), new)]
+            full = [(c, t) for c, t in zip(*sums) if c]
+            return changed, self._over(*map(list, zip(*full))), len(region)
         for leaf in range(left, right + 1):
             self.chars[leaf] = self.tokens[leaf] = 0
         self.chars[left], self.tokens[left] = len(region), len(encoding.encode_ordinary(region))

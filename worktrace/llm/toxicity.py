@@ -86,7 +86,10 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, most_rows: int = 20000)
 
     known = settle(featured(rows, ["doc_id", "toxic"]).repartition(2))
     held_back = F.expr("pmod(xxhash64(doc_id, 1), 4) = 0")
-    trees = GBTClassifier(labelCol="toxic", maxIter=15, maxDepth=3, seed=7).fit(known.where(~held_back))
+    learned = known.where(~held_back)
+    if learned.select("toxic").distinct().count() < 2:  # too few rows to hold any back
+        learned = known
+    trees = GBTClassifier(labelCol="toxic", maxIter=15, maxDepth=3, seed=7).fit(learned)
     margin = vector_to_array("rawPrediction")[1].alias("margin")
     unseen = trees.transform(known.where(held_back)).select(F.col("toxic").cast("double").alias("label"), margin)
     if unseen.isEmpty():
