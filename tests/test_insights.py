@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import hmac
 import os
 from collections import defaultdict
 
@@ -10,8 +12,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import pattern_rows, raw_frame
-from worktrace.operators import activity, layouts, log_views, records, text_index, workdays
+from worktrace.operators import activity, layouts, log_views, pseudonyms, rankings, records, text_index, workdays
 from worktrace.plans import export_jobs, insight_jobs
+from worktrace.session import read_table
+from worktrace.sources.archive import add_to_archive, read_archive
 from worktrace.sources.sinks import read_layout, write_layout
 
 
@@ -118,3 +122,59 @@ def test_minutes_that_do_not_fit_are_set_aside(spark, scratch):
     store = os.path.join(scratch, "store")
     assert [r.row_no for r in export_jobs.load_store(spark, exports, store).collect()] == [0]
     assert sorted(r.row_no for r in spark.read.parquet(f"{store}-set-aside").collect()) == [1, 2]
+
+
+def test_an_archive_is_the_same_after_loads_in_any_order(spark, data_dir, scratch):
+    """Loads that overlap and repeat give the table of one load, and set each unusable sample aside once."""
+    raw = read_table(spark, os.path.join(data_dir, "odd"), "activity_samples")
+    parts = [raw.where("source_file > 'usrlog_2024-04'"), raw.where("sample_id % 3 = 0"), raw, raw]
+    contents = []
+    for name, loads in {"once": [raw], "often": parts}.items():
+        root = os.path.join(scratch, name)
+        for load in loads:
+            add_to_archive(load, root)
+        aside = spark.read.parquet(f"{root}/set_aside")
+        contents.append((sorted(map(str, read_archive(spark, root).collect())), sorted(map(str, aside.collect()))))
+    assert contents[0] == contents[1] and contents[0][1]
+    assert sum(map(len, contents[0])) == raw.select("sample_id").distinct().count()
+
+
+def test_codes_hide_names_and_keep_working_times(spark, data_dir):
+    raw = read_table(spark, os.path.join(data_dir, "odd"), "activity_samples")
+    key = b"made up for this test"
+    coded = pseudonyms.pseudonymize(raw, key)
+    code = lambda column, name: name if name is None else hmac.new(key, f"{column}:{name}".encode(), hashlib.sha256).hexdigest()
+    want = [(r.sample_id, code("host", r.host), code("user_name", r.user_name)) for r in raw.collect()]
+    assert sorted(map(str, want)) == sorted(str((r.sample_id, r.host, r.user_name)) for r in coded.collect())
+    times = lambda table, name: sorted((name(r[0]), *r[1:]) for r in activity.daily_summary(table).collect())
+    assert times(coded, str) == times(raw, lambda user: code("user_name", user))
+    with pytest.raises(ValueError):
+        pseudonyms.pseudonymize(raw, b"short")
+    long_key = b"k" * 100
+    row = spark.createDataFrame([("ü",)], "host STRING")
+    got = pseudonyms.pseudonymize(row, long_key, ("host",)).first().host
+    assert got == hmac.new(long_key, "host:ü".encode(), hashlib.sha256).hexdigest()
+
+
+def test_damaged_employees_are_named_with_their_columns(spark, scratch):
+    day = dt.date(2020, 1, 2)
+    rows = [(1, day, "A", "null", None, day), (2, None, "", "B", "F", day), (3, day, "C,D", "E", "M", day), (4, day, "x\n5,null,a,b,F,null", "E", "M", day)]
+    rows += [(5, day, "F", "G", "M", day), (6, day, "line\r", "G", "M", day)]
+    spark.createDataFrame(rows, records.EMPLOYEE_DDL).write.parquet(os.path.join(scratch, "employees.parquet"))
+    got = insight_jobs.employee_transfer_check(spark, scratch, os.path.join(scratch, "lines")).collect()
+    none = (False, None)
+    assert {r.emp_no: (r.readable, r.changed) for r in got} == {1: (True, ["last_name"]), 2: (True, []), 3: none, 4: none, 5: (True, []), 6: none}
+
+
+def test_means_closer_than_a_double_tells_are_ranked(spark):
+    """Two means of large counts that are equal as doubles."""
+    ddl = "user_name STRING, working_minutes BIGINT, idle_minutes BIGINT"
+    store = spark.createDataFrame([("a", 2**60, 0), ("b", 2**60 + 1, 0), ("c", 1, 0), ("c", 2, 0)], ddl)
+    assert [r.user_name for r in rankings.top_users(store).collect()] == ["b", "a", "c"]
+    assert [r.user_name for r in rankings.top_users(store, highest=False).collect()] == ["c", "a", "b"]
+
+
+def test_a_final_line_break_is_no_part_of_a_value(spark):
+    lines = spark.createDataFrame([("1,2020-01-02,A,B,F,2020-01-02\n",), ("A,B,1990\n,C,12\n",)], "line STRING")
+    assert [r.ok for r in records.parse_employee_lines(lines.limit(1), keep=()).collect()] == [False]
+    assert tuple(records.parse_people_lines(lines).collect()[1]) == ("A", "B", None, "C", None)

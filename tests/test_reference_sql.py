@@ -83,6 +83,8 @@ CASES = [
     (I.working_time_by_host, I.WORKING_TIME_BY_HOST_SQL),
     (I.work_stretches, I.WORK_STRETCHES_SQL),
     (I.absence_periods, I.ABSENCE_PERIODS_SQL),
+    (I.activity_archive, I.ACTIVITY_ARCHIVE_SQL),
+    (I.employee_transfer_check, I.EMPLOYEE_TRANSFER_CHECK_SQL),
     (O.scan_table, O.SCAN_TABLE_SQL),
     (O.sql_query, O.SQL_QUERY_SQL),
     (O.project_columns, O.PROJECT_COLUMNS_SQL),

@@ -130,10 +130,10 @@ def decimal_hours(seconds: Column | str) -> Column:
     return col_(seconds).cast("double") / 3600.0
 
 
-# Text forms accepted when reading stored values back.
-DATETIME_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
-TIME_TEXT = "^[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
-DATE_TEXT = "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+# Text forms accepted when reading stored values back, as they stand in SQL text.
+DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?\\z"
+TIME_TEXT = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?\\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\\z"
 
 
 def parse_datetime_sql(text: str, keep_fraction: bool = False) -> str:

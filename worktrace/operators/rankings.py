@@ -86,9 +86,11 @@ def top_users(store: DataFrame, metric: str = "working", k: int = 30, highest: b
         raise ValueError("metric must be working or idle")
     if k < 0:
         raise ValueError("k must not be negative")
-    col = f"avg_{metric}_minutes"
-    b = user_buckets(store)
-    order = F.col(col).desc() if highest else F.col(col).asc()
-    return b.orderBy(order, F.col("user_name").asc()).limit(k).select(
-        "user_name", "doc_count", F.col(col).alias("avg_minutes")
+    minutes = f"{metric}_minutes"
+    users = store.where("user_name IS NOT NULL").groupBy("user_name").agg(
+        F.count(F.lit(1)).alias("doc_count"), F.sum(minutes).alias("total"), F.count(minutes).alias("n"), F.avg(minutes).alias("avg_minutes")
     )
+    # Whole minutes, then the rest to 25 digits: means that differ never tie, as they could as doubles.
+    exact = F.expr("total DIV n"), F.expr("CAST(total % n AS DECIMAL(24,12)) / CAST(n AS DECIMAL(12,0))")
+    order = [c.desc() if highest else c.asc() for c in exact]
+    return users.orderBy(*order, "user_name").limit(k).select("user_name", "doc_count", "avg_minutes")

@@ -7,16 +7,18 @@ returns a DataFrame. Jobs that write do so into a new folder: the one given as
 
 from __future__ import annotations
 
+import secrets
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worktrace.operators import layouts, log_views, records, text_index as index, workdays
+from worktrace.operators import layouts, log_views, pseudonyms, records, text_index as index, workdays
 from worktrace.plans.activity_jobs import SUMMARY_CTES_SQL, samples_table, summary_table, with_summary
 from worktrace.plans.export_jobs import DECODE_SUMMARY_SQL, exports_table
-from worktrace.plans.text_jobs import SCAN_DELIMITED_SQL
+from worktrace.plans.text_jobs import SCAN_DELIMITED_SQL, SINK_DELIMITED_SQL
 from worktrace.session import read_table, scratch_path
+from worktrace.sources.archive import add_to_archive, read_archive
 from worktrace.sources.sinks import read_layout, write_layout
 
 
@@ -102,8 +104,52 @@ def absence_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workdays.absence_periods(samples_table(spark, tables_dir))
 
 
+def activity_archive(spark: SparkSession, tables_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """The activity log as one table by day, each sample once, after adding all samples that it lacked."""
+    root = archive_dir or scratch_path(spark, "activity-archive")
+    add_to_archive(read_table(spark, tables_dir, "activity_samples"), root)
+    return read_archive(spark, root)
+
+
+def pseudonymous_log(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
+    """The activity log with codes for users and workstations; working times stay the same.
+
+    One ``key`` gives the same codes in every run. Without one, a new key is drawn and forgotten,
+    so that the codes fit no other table.
+    """
+    return pseudonyms.pseudonymize(read_table(spark, tables_dir, "activity_samples"), key or secrets.token_bytes(32))
+
+
+def employee_transfer_check(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Which employees come back damaged from text files, and in which columns.
+
+    Records that hold a line break are written like all others, but apart, since their pieces could
+    pass for lines of another employee.
+    """
+    out = output_dir or scratch_path(spark, "employee-transfer")
+    employees = read_table(spark, tables_dir, "employees")
+    lines = records.encode_employee_line(employees).withColumn("one_line", ~F.col("line").rlike(r"[\r\n]"))
+    lines.write.partitionBy("one_line").text(out)
+    written = spark.read.schema("line STRING, one_line BOOLEAN").text(out)
+    return records.damaged_columns(employees, written.where("one_line"))
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
 
+ACTIVITY_ARCHIVE_SQL = """
+SELECT DISTINCT sample_id, CAST(date_time AS DATE) AS work_date, source_file, host, date_time, user_name, keyboard, mouse
+FROM activity_samples WHERE user_name IS NOT NULL AND date_time IS NOT NULL"""
+
+EMPLOYEE_TRANSFER_CHECK_SQL = f"""
+WITH employee_feed AS (
+  SELECT 'lines' AS file_name, emp_no AS line_no, line
+  FROM ({SINK_DELIMITED_SQL.replace("AS line", "AS line, emp_no")}) WHERE NOT regexp_matches(line, '[\\r\\n]')
+), back AS ({SCAN_DELIMITED_SQL})
+SELECT e.emp_no, coalesce(b.ok, false) AS readable, CASE WHEN b.ok THEN list_filter([
+  {", ".join(f"CASE WHEN e.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in records.EMPLOYEE_COLUMNS)}
+], lambda c: c IS NOT NULL) END AS changed
+FROM employees e LEFT JOIN back b ON b.line_no = e.emp_no"""
+
 EMPLOYEE_SYNC_SQL = f"""
 WITH usable AS (
   SELECT *, row_number() OVER (PARTITION BY emp_no ORDER BY file_name DESC, line_no DESC) AS newest
