@@ -141,6 +141,18 @@ def avg_duration(summary: DataFrame) -> DataFrame:
     )
 
 
+def user_metrics(summary: DataFrame, cutoff: str = "10:00:00") -> DataFrame:
+    """Per user: days, floor of the mean working and idle seconds, and late days (0 for users never late), in one pass."""
+    totals = summary.groupBy("user_name").agg(
+        F.expr("count(1) AS days"),
+        F.expr("sum(working_seconds) AS _w"),
+        F.expr("sum(idle_seconds) AS _i"),
+        F.expr(f"count_if({_late_sql(cutoff, False)}) AS late_days"),
+    )
+    means = f"{floor_div_sql('_w', 'days')} AS avg_working_seconds", f"{floor_div_sql('_i', 'days')} AS avg_idle_seconds"
+    return totals.selectExpr("user_name", "days", *means, "late_days")
+
+
 def _legacy_mean_seconds(summary: DataFrame) -> DataFrame:
     # Mean of epoch seconds of the anchored timestamps, truncated, then read as a time of day.
     w = epoch_sql(anchored_sql("work_date", "working_seconds"))

@@ -91,21 +91,8 @@ def working_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def join_user_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-user metric tables combined on the login: days, mean working and idle seconds, late days.
-
-    Both sides are aggregates keyed by user, so the join shuffles one row per
-    user; users never late get 0.
-    """
-    s = summary_table(spark, tables_dir)
-    means = reports.avg_duration(s)
-    late = reports.late_counts(s).withColumnRenamed("count", "late_days")
-    return means.join(late, "user_name", "left").select(
-        "user_name",
-        "days",
-        "avg_working_seconds",
-        "avg_idle_seconds",
-        F.coalesce(F.col("late_days"), F.lit(0)).alias("late_days"),
-    )
+    """Per-user metrics side by side: days, mean working and idle seconds, late days."""
+    return reports.user_metrics(summary_table(spark, tables_dir))
 
 
 def compare_to_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
