@@ -1,13 +1,17 @@
 """Exact top-k search over vectors by histogram selection.
 
-Every query is scored against every vector, block by block, several times. Each pass counts scores
-in finer steps around the k-th largest one, until its value is known; the last pass returns the rows
-that reach it, and ties go to the smaller id.
+Every query is scored against every vector several times. Each pass counts scores in finer steps
+around the k-th largest one, until its value is known; the last pass returns the rows that reach it,
+and ties go to the smaller id.
+
+Queries and vectors are dealt into panels that fit in a task's memory, and a task scores one panel
+of queries against one of vectors. So each vector is sent once per panel of queries, not once per
+query, and the number of partitions is the session's own, however many panels there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,8 +20,10 @@ from pyspark.sql import functions as F
 
 from worktrace.llm.frames import settle
 
-#: Rows per block of vectors or queries, and score steps per pass.
-BLOCK, STEPS = 2048, 1024
+#: Most bytes of vectors in a panel, and the least below which panels are not split to busy more cores.
+PANEL_BYTES, LEAST_PANEL_BYTES = 16 << 20, 1 << 20
+#: Scores that a task holds at a time, and score steps per pass.
+SCORES_AT_ONCE, STEPS = 4_000_000, 1024
 
 
 def usable_vectors(table: DataFrame, vector: str) -> DataFrame:
@@ -27,72 +33,101 @@ def usable_vectors(table: DataFrame, vector: str) -> DataFrame:
     return table.where("vec_id IS NOT NULL").where(good).select("vec_id", whole.alias("v"))
 
 
-def _in_blocks(rows: DataFrame, name: str, *columns: str) -> DataFrame:
-    """Rows gathered into about equal blocks of bounded size."""
-    blocks = max(1, -(-rows.count() // BLOCK))
-    number = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias(name)
-    return rows.select(number, F.struct("vec_id", "v", *columns).alias("row")).groupBy(name).agg(F.collect_list("row").alias(f"{name}_rows"))
+def _extent(rows: DataFrame) -> tuple[int, float]:
+    """Bytes of all vectors once filled up to the longest, and the largest squared length."""
+    squares = F.expr("aggregate(v, 0D, (a, x) -> a + x * x)")
+    n, width, longest = rows.agg(F.count("*"), F.max(F.size("v")), F.max(squares)).first()
+    return n * (width or 0) * 8, longest or 0.0
+
 
+def _dealt(rows: DataFrame, own: str, panels: int, other: str, other_panels: int) -> DataFrame:
+    """``rows`` dealt evenly into panels, each sent to every panel of the other side."""
+    number = F.pmod(F.monotonically_increasing_id(), F.lit(panels)).alias(own)
+    return rows.select("*", number).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_panels - 1)).cast("array<long>")))
 
-def _matrix(rows: list, width: int) -> np.ndarray:
-    out = np.zeros((len(rows), width))
-    for i, row in enumerate(rows):
-        out[i, : len(row["v"])] = row["v"]
+
+def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
+    out = np.zeros((len(vectors), width))
+    for i, v in enumerate(vectors):
+        out[i, : len(v)] = v
     return out
 
 
-def _candidates(frames: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    """For each pair of blocks, the scores that may be among a query's ``k`` largest, ties included.
+def _candidates(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> Iterator[pd.DataFrame]:
+    """For some queries at a time, the scores that may be among a query's ``k`` largest, ties included.
 
-    A score below a query's known lower bound, or with ``k`` larger ones in its block, cannot be.
+    A score below a query's known lower bound, or with ``k`` larger ones in its panel, cannot be.
     """
-    for frame in frames:
-        for queries, vectors in zip(frame["q_rows"], frame["c_rows"], strict=True):
-            width = max(len(r["v"]) for r in [*queries, *vectors])
-            asked, ids = (np.array([r["vec_id"] for r in rows]) for rows in (queries, vectors))
-            scores = _matrix(queries, width) @ _matrix(vectors, width).T
-            scores[asked[:, None] == ids] = -np.inf
-            low = np.array([r["low"] for r in queries])
-            if len(ids) > k:
-                low = np.maximum(low, np.partition(scores, -k, axis=1)[:, -k])
-            row, column = np.nonzero((scores >= low[:, None]) & (scores > -np.inf))
-            start = np.array([r["low"] for r in queries])[row]
-            yield pd.DataFrame({"query_id": asked[row], "vec_id": ids[column], "score": scores[row, column], "low": start})
+    if queries.empty or vectors.empty:
+        return
+    width = max(queries["v"].map(len).max(), vectors["v"].map(len).max())
+    ids, columns = vectors["vec_id"].to_numpy(), _matrix(vectors["v"], width).T
+    at_once = max(1, SCORES_AT_ONCE // len(ids))
+    for first in range(0, len(queries), at_once):
+        part = queries.iloc[first : first + at_once]
+        asked, start = part["vec_id"].to_numpy(), part["low"].to_numpy()
+        scores = _matrix(part["v"], width) @ columns
+        scores[asked[:, None] == ids] = -np.inf
+        low = start
+        if len(ids) > k:
+            low = np.maximum(low, np.partition(scores, -k, axis=1)[:, -k])
+        row, column = np.nonzero((scores >= low[:, None]) & (scores > -np.inf))
+        yield pd.DataFrame({"query_id": asked[row], "vec_id": ids[column], "score": scores[row, column], "low": start[row]})
+
+
+def _counts(k: int, step: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """Scores of a panel counted per query and step above the query's lower bound."""
+
+    def run(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
+        parts = [pd.DataFrame({"vec_id": [], "step": [], "n": []}, dtype=np.int64)]
+        for found in _candidates(queries, vectors, k):
+            found["step"] = np.minimum((found["score"] - found["low"]) // step, STEPS).astype(np.int64)
+            parts.append(found.groupby(["query_id", "step"]).size().reset_index(name="n").rename(columns={"query_id": "vec_id"}))
+        return pd.concat(parts)
+
+    return run
+
+
+def _best(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """The ``k`` best rows of a panel for each query."""
+
+    def run(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
+        parts = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)]
+        for found in _candidates(queries, vectors, k):
+            found = found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+            best = found[found.groupby("query_id").cumcount() < k]
+            parts.append(best[["query_id", "vec_id", "score"]].astype(np.int64))
+        return pd.concat(parts)
+
+    return run
 
 
 def top_vectors(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` largest inner products of each query with the vectors other than itself.
 
-    Both frames have ``vec_id`` and ``v``, as :func:`usable_vectors` returns them; ids are unique.
-    Returns ``query_id``, ``rank``, ``vec_id`` and ``score``. Shorter vectors count as filled up
-    with zeros. Scores are exact below 2^53.
+    Both frames have ``vec_id`` and ``v``, as :func:`usable_vectors` returns them. Returns
+    ``query_id``, ``rank``, ``vec_id`` and ``score``. Shorter vectors count as filled up with zeros.
+    A query id given more than once is searched once, with its least vector; repeated rows among
+    the searched vectors are results of their own. Scores are exact below 2^53.
     """
     vectors = settle(vectors)
-    longest = vectors.agg(F.max(F.expr("aggregate(v, 0D, (a, x) -> a + x * x)"))).first()[0] or 0.0
-    searched = settle(_in_blocks(vectors, "c"))
-    width = 1
-    while width * STEPS <= 2 * longest + 2:
-        width *= STEPS
-    bounds = queries.withColumn("low", F.lit(-float(longest) - 1)).withColumn("above", F.lit(0))
+    queries = settle(queries.groupBy("vec_id").agg(F.min("v").alias("v")))
+    (searched, longest), (asked, longest_query) = _extent(vectors), _extent(queries)
+    reach = float(np.ceil(np.sqrt(longest) * np.sqrt(longest_query))) + 1
+    q_panels = max(1, -(-asked // PANEL_BYTES))
+    wanted = -(-3 * queries.sparkSession.sparkContext.defaultParallelism // q_panels)
+    c_panels = max(1, -(-searched // PANEL_BYTES), min(wanted, -(-searched // LEAST_PANEL_BYTES)))
+    right = _dealt(vectors, "c", c_panels, "q", q_panels).groupBy("q", "c")
 
-    def pairs(bounded: DataFrame) -> DataFrame:
-        asked = _in_blocks(bounded, "q", "low", "above")
-        return searched.withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(asked, "q").repartition(spread)
-
-    blocks = max(1, -(-queries.count() // BLOCK))
-    spread = max(1, searched.count() * blocks)
-
-    def count(step: int):
-        def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for found in _candidates(frames, k):
-                found["step"] = np.minimum((found["score"] - found["low"]) // step, STEPS).astype(np.int64)
-                counts = found.groupby(["query_id", "step"]).size().reset_index(name="n")
-                yield counts.rename(columns={"query_id": "vec_id"})
-
-        return run
+    def panels(bounded: DataFrame, work: Callable, schema: str) -> DataFrame:
+        return _dealt(bounded, "q", q_panels, "c", c_panels).groupBy("q", "c").cogroup(right).applyInPandas(work, schema)
 
+    width = 1
+    while width * STEPS <= 2 * reach:
+        width *= STEPS
+    bounds = queries.withColumn("low", F.lit(-reach))
     while True:
-        counts = pairs(bounds).mapInPandas(count(width), "vec_id BIGINT, step BIGINT, n BIGINT")
+        counts = panels(bounds, _counts(k, width), "vec_id BIGINT, step BIGINT, n BIGINT")
         counts = counts.groupBy("vec_id", "step").agg(F.sum("n").alias("n"))
         above = F.sum("n").over(Window.partitionBy("vec_id").orderBy(F.desc("step")))
         kth = counts.withColumn("upto", above).groupBy("vec_id").agg(
@@ -103,12 +138,6 @@ def top_vectors(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame
             break
         width //= STEPS
 
-    def select(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for found in _candidates(frames, k):
-            found = found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
-            best = found[found.groupby("query_id").cumcount() < k]
-            yield best[["query_id", "vec_id", "score"]].astype(np.int64)
-
-    found = pairs(bounds).mapInPandas(select, "query_id BIGINT, vec_id BIGINT, score BIGINT")
+    found = panels(bounds, _best(k), "query_id BIGINT, vec_id BIGINT, score BIGINT")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(f"rank <= {k}").select("query_id", "rank", "vec_id", "score")
