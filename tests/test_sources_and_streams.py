@@ -240,6 +240,14 @@ def test_people_from_a_second_folder_replace_the_view(spark, scratch):
         with open(os.path.join(folder, "p.csv"), "w", encoding="utf-8") as f:
             f.write(f"{who},Roe,1990,Elm St,12345\n")  # made-up people records for the test
         assert [r.first_name for r in warehouse.declare_people_table(spark, name, folder).collect()] == [who]
+        assert [tuple(r) for r in spark.newSession().table(name).collect()] == [(who, "Roe", 1990, "Elm St", 12345)]
+
+
+def test_another_kind_of_table_is_not_redirected(spark, scratch):
+    name = f"ext_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE TABLE {name}_lines (value STRING) USING parquet LOCATION '{scratch}/other'")
+    with pytest.raises(ValueError, match="not an external text table"):
+        warehouse.declare_people_table(spark, name, scratch)
 
 
 def test_large_counts_are_summed_or_fail_with_the_word(spark):

@@ -354,19 +354,10 @@ class IdleScan:
         """Every credited run: ``user_name, work_date, first_pos, first_ts, last_ts, samples``."""
         m = self.min_run
         g = self.groups()
-        entering = g.where(f"entering >= {m}").selectExpr(
-            *USER_DAY,
-            "entering_first_pos AS first_pos",
-            "entering_first_ts AS first_ts",
-            "entering_last_ts AS last_ts",
-            "entering AS samples",
-        )
-        final = g.where(f"final >= {m}").selectExpr(
-            *USER_DAY,
-            "final_first_pos AS first_pos",
-            "final_first_ts AS first_ts",
-            "final_last_ts AS last_ts",
-            "final AS samples",
+        # Both runs of a group come from the same row.
+        run = "named_struct('first_pos', {0}_first_pos, 'first_ts', {0}_first_ts, 'last_ts', {0}_last_ts, 'samples', {0})"
+        across = g.selectExpr(
+            *USER_DAY, f"inline(filter(array({run.format('entering')}, {run.format('final')}), r -> r.samples >= {m}))"
         )
         inner = (
             self.stretches()
@@ -380,7 +371,7 @@ class IdleScan:
                 "n_idle AS samples",
             )
         )
-        return entering.unionByName(final).unionByName(inner)
+        return across.unionByName(inner)
 
     def streaks(self) -> DataFrame:
         """Per sample row: ``k``, the number of consecutive idle samples ending at it within its user-day.

@@ -1,7 +1,8 @@
 """Warehouse load: an external table over headerless people files, appended into an ORC table.
 
-The folder is read as text, one line per row, and a view over it parses the
-lines, so declaring a name again over another folder gives that folder's rows, and the field rules (split at every comma, missing
+The folder is declared in the catalog as an external text table, one line per
+row, and a view over it parses the lines, so every session that shares the
+catalog reads typed rows, and the field rules (split at every comma, missing
 fields NULL, numbers read only when they are integers) do not depend on a CSV
 reader's quoting or trimming. The ORC table is created if missing and the
 rows are appended by position.
@@ -13,23 +14,42 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from worktrace.operators.records import PEOPLE_ETL_DDL, parse_people_lines, people_rows
+from worktrace.operators.records import PEOPLE_ETL_DDL, PEOPLE_FIELDS_SQL, people_rows
 
 
 def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
+def _literal(path: str) -> str:
+    escaped = path.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def declare_people_table(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Declare a view ``<name>`` of typed people rows over the folder, in place of any earlier one of that name."""
-    typed = parse_people_lines(spark.read.text(location), text="value")
-    typed.createOrReplaceTempView(name)
-    return typed
+    """Declare typed people rows over the files of a folder as ``<name>`` in the catalog.
+
+    The lines themselves are the external table ``<name>_lines``. Declaring a
+    name again over another folder points both at that folder; the files of
+    the earlier one stay as they are. Any other kind of table under the name
+    ``<name>_lines`` is an error.
+    """
+    lines = f"{name}_lines"
+    if spark.catalog.tableExists(lines):
+        about = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(lines)}").collect()}
+        if (about.get("Type"), about.get("Provider")) != ("EXTERNAL", "text"):
+            raise ValueError(f"{lines} exists and is not an external text table")
+        spark.sql(f"ALTER TABLE {_quote(lines)} SET LOCATION {_literal(location)}")
+        spark.catalog.refreshTable(lines)
+    else:
+        spark.sql(f"CREATE TABLE {_quote(lines)} (value STRING) USING text LOCATION {_literal(location)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT {PEOPLE_FIELDS_SQL} FROM {_quote(lines)}")
+    return spark.table(name)
 
 
 def ensure_orc_table(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create the ORC table for loaded people if it does not exist."""
-    where = f" LOCATION '{location}'" if location else ""
+    where = f" LOCATION {_literal(location)}" if location else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({PEOPLE_ETL_DDL}) USING orc{where}")
 
 
