@@ -176,6 +176,16 @@ def test_streaks_and_runs_match_model(spark, bucket_seconds):
         assert sum(r.idle_seconds for r in got) == model_idle(flags)
 
 
+def _shuffles(frame) -> int:
+    return frame._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_samples_are_shuffled_once(spark):
+    """Samples move by bucket and bucket rows by day; no other shuffle makes the summary dearer."""
+    raw = raw_frame(spark, pattern_rows("AIIIIIA"))
+    assert _shuffles(activity.daily_summary(raw)) == 2
+
+
 def test_result_does_not_depend_on_partitioning(spark):
     rows = _random_log(11)
     a = sorted(activity.daily_summary(raw_frame(spark, rows).repartition(1)).collect())

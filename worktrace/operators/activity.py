@@ -20,26 +20,25 @@ A plain window over (user, day) would put every sample of a login into one
 task, and a shared kiosk login can hold a large share of all rows. The scan is
 therefore split, and every step is a window or a grouped aggregate:
 
-0. Copies of a sample (re-sent rows: same user, time, id and flag) collapse
-   into one row with a weight. The count is combined inside each partition
-   before its shuffle, so a huge group of copies costs one row per partition.
-1. Weighted samples are cut into time buckets of ``bucket_seconds`` (60 by
-   default) per (user, day). Inside a bucket a running count of active
-   samples, ``c``, labels each idle sample with the stretch it belongs to;
-   grouping by ``c`` gives the bucket's idle stretches: the leading one
-   (``c == 0``), the trailing one (``c`` at its maximum) and complete inner
-   ones, which are credited at once. A bucket holds one minute of one login,
-   however large the login, so no task holds a whole hot user-day.
+0. Samples are dealt out by time bucket of ``bucket_seconds`` (1800 by
+   default) per (user, day), as narrow rows. Copies of a sample (re-sent rows:
+   same user, time, id and flag) collapse there into one row with a weight.
+   They are counted as they are read, so a huge group of copies takes no memory.
+1. Inside a bucket a running count of active samples, ``c``, labels each idle
+   sample with the stretch it belongs to; grouping by ``c`` gives the bucket's
+   idle stretches: the leading one (``c == 0``), the trailing one (``c`` at its
+   maximum) and complete inner ones, which are credited at once. A bucket holds
+   half an hour of one login, so no task holds a whole hot user-day.
 2. Per (user, day) one narrow row per bucket remains, at most
    ``86400 / bucket_seconds`` of them whatever the data volume. A second
    window links the trailing stretch of one bucket through all-idle buckets to
    the leading stretch of the next bucket with activity, which closes the
    runs that cross bucket borders.
 
-The summary takes three shuffles: copies by sample, weighted samples by
-(date, bucket, user) and bucket rows by (date, user). For a login sampled
-every 300 s a bucket holds about one sample, so the bucket rows are about as
-many as the samples but much narrower.
+The summary takes two shuffles: samples by (date, bucket, user) and bucket
+rows by (date, user). Every sample is shuffled once; for a login sampled every
+300 s there are six samples to a bucket row. Times travel as seconds of the day
+and become timestamps again in the result.
 """
 
 from __future__ import annotations
@@ -55,7 +54,7 @@ DEFAULT_OFFICE_START = "08:30:00"
 DEFAULT_OFFICE_END = "19:30:00"
 DEFAULT_MIN_RUN = 5
 DEFAULT_SAMPLE_SECONDS = 300
-DEFAULT_BUCKET_SECONDS = 60
+DEFAULT_BUCKET_SECONDS = 1800
 #: Copies of one sample that are written out from one row at a time.
 COPIES_AT_ONCE = 10_000
 
@@ -69,6 +68,7 @@ SUMMARY_DDL = (
 
 IDLE_SQL = "coalesce(keyboard = 0, false) AND coalesce(mouse = 0, false)"
 _SOD_SQL = "(hour({c}) * 3600 + minute({c}) * 60 + second({c}))"
+_AT_SQL = "timestampadd(SECOND, {sod}, CAST({day} AS TIMESTAMP_NTZ))"
 
 
 def idle_flag() -> Column:
@@ -95,20 +95,19 @@ def office_hours(
     Expressions here and in the scan are written as SQL text: each is handed
     to Spark in one call, which keeps building the plan cheap.
     """
-    lo, hi = hms_to_seconds(start), hms_to_seconds(end)
     # Dropping the fraction leaves the time of day's whole seconds unchanged, so
-    # the office-hours test reads the stored value, and the whole-second time is
-    # rebuilt once as midnight plus those seconds.
+    # the whole-second time is rebuilt once as midnight plus those seconds.
+    return _within(raw, start, end).selectExpr("sample_id", "user_name", f"{_TS_SQL} AS ts", "keyboard", "mouse")
+
+
+_TS_SQL = _AT_SQL.format(sod=_SOD_SQL.format(c="date_time"), day="to_date(date_time)")
+
+
+def _within(raw: DataFrame, start: str, end: str) -> DataFrame:
+    """The rows of ``raw`` with a user and a time of day from ``start`` to ``end``."""
+    lo, hi = hms_to_seconds(start), hms_to_seconds(end)
     sod = _SOD_SQL.format(c="date_time")
-    return raw.where(
-        f"user_name IS NOT NULL AND date_time IS NOT NULL AND {sod} BETWEEN {lo} AND {hi}"
-    ).selectExpr(
-        "sample_id",
-        "user_name",
-        f"timestampadd(SECOND, {sod}, CAST(to_date(date_time) AS TIMESTAMP_NTZ)) AS ts",
-        "keyboard",
-        "mouse",
-    )
+    return raw.where(f"user_name IS NOT NULL AND date_time IS NOT NULL AND {sod} BETWEEN {lo} AND {hi}")
 
 
 def prepare_samples(
@@ -116,16 +115,16 @@ def prepare_samples(
 ) -> DataFrame:
     """In-office samples as ``user_name, work_date, ts, sample_id, idle, sod``, the input of the scan.
 
-    ``sod`` is the time of day in seconds, kept so that later steps need not
-    take the timestamp apart again.
+    ``sod`` is the time of day in seconds. It is read from the stored time, so
+    that a job which needs no ``ts`` never builds it.
     """
-    return office_hours(raw, start, end).selectExpr(
+    return _within(raw, start, end).selectExpr(
         "user_name",
-        "to_date(ts) AS work_date",
-        "ts",
+        "to_date(date_time) AS work_date",
+        f"{_TS_SQL} AS ts",
         "sample_id",
         f"{IDLE_SQL} AS idle",
-        f"{_SOD_SQL.format(c='ts')} AS sod",
+        f"{_SOD_SQL.format(c='date_time')} AS sod",
     )
 
 
@@ -167,22 +166,23 @@ class IdleScan:
         self.min_run = min_run
         self.bucket_seconds = bucket_seconds
         self.key = ["work_date", "bucket", "user_name"]
-        # Level 0: copies of a sample (same user, time, id and flag) collapse
-        # into one row with a weight ``w``. The count is combined inside every
-        # partition before the shuffle, so even a huge group of re-sent copies
-        # costs one row per partition; the scan below counts weights.
+        # Level 0: samples are dealt out by bucket, and copies of a sample (same
+        # user, time, id and flag) collapse there into one row with a weight
+        # ``w``; the scan below counts weights.
         sod = "sod" if "sod" in samples.columns else _SOD_SQL.format(c="ts")
-        with_bucket = samples.selectExpr(
-            "user_name", "work_date", "ts", "sample_id", "idle", f"CAST({sod} DIV {bucket_seconds} AS INT) AS bucket"
-        )
-        self.samples = with_bucket.groupBy(*self.key, "ts", "sample_id", "idle").agg(F.expr("count(1) AS w"))
+        narrow = samples.selectExpr("user_name", "work_date", f"{sod} AS sod", "sample_id", "idle")
+        # No sample lacks a day or bucket. Saying so here leaves a later join on them
+        # nothing to add to one of its sides, so both read the same shuffle.
+        dealt = narrow.selectExpr("*", f"CAST(sod DIV {bucket_seconds} AS INT) AS bucket")
+        dealt = dealt.where("work_date IS NOT NULL AND bucket IS NOT NULL").repartition(*self.key)
+        self.samples = dealt.groupBy(*self.key, "sod", "sample_id", "idle").agg(F.expr("count(1) AS w"))
         self._built: dict[str, DataFrame] = {}
 
     # Level 1: one window per (user, day, bucket). Window keys list the narrow
     # columns first: the sort before a window compares a fixed-width key
     # prefix, so leading with the date and bucket keeps most comparisons off
     # the login text.
-    _BUCKET = "PARTITION BY work_date, bucket, user_name ORDER BY ts, sample_id, idle"
+    _BUCKET = "PARTITION BY work_date, bucket, user_name ORDER BY sod, sample_id, idle"
 
     @_stage
     def labelled_samples(self) -> DataFrame:
@@ -207,10 +207,10 @@ class IdleScan:
                 "sum(w) AS n",
                 "sum(CASE WHEN idle THEN w ELSE 0 END) AS n_idle",
                 "min(CASE WHEN idle THEN pos END) AS idle_first_pos",
-                "min(CASE WHEN idle THEN ts END) AS idle_first_ts",
-                "max(CASE WHEN idle THEN ts END) AS idle_last_ts",
-                "min(ts) AS first_ts",
-                "max(ts) AS last_ts",
+                "min(CASE WHEN idle THEN sod END) AS idle_first_sod",
+                "max(CASE WHEN idle THEN sod END) AS idle_last_sod",
+                "min(sod) AS first_sod",
+                "max(sod) AS last_sod",
             )
         )
 
@@ -222,16 +222,16 @@ class IdleScan:
             *_exprs(
                 "max(c) AS actives",
                 "sum(n) AS n",
-                "min(first_ts) AS first_ts",
-                "max(last_ts) AS last_ts",
+                "min(first_sod) AS first_sod",
+                "max(last_sod) AS last_sod",
                 "coalesce(sum(CASE WHEN c = 0 THEN n_idle END), 0) AS lead_n",
                 "min(CASE WHEN c = 0 THEN idle_first_pos END) AS lead_first_pos",
-                "min(CASE WHEN c = 0 THEN idle_first_ts END) AS lead_first_ts",
-                "max(CASE WHEN c = 0 THEN idle_last_ts END) AS lead_last_ts",
+                "min(CASE WHEN c = 0 THEN idle_first_sod END) AS lead_first_sod",
+                "max(CASE WHEN c = 0 THEN idle_last_sod END) AS lead_last_sod",
                 "max_by(n_idle, c) AS last_n_idle",
                 "max_by(idle_first_pos, c) AS last_first_pos",
-                "max_by(idle_first_ts, c) AS last_first_ts",
-                "max_by(idle_last_ts, c) AS last_last_ts",
+                "max_by(idle_first_sod, c) AS last_first_sod",
+                "max_by(idle_last_sod, c) AS last_last_sod",
                 f"coalesce(sum(CASE WHEN c > 0 THEN {_credited('n_idle', m)} END), 0) AS credited_after_active",
             )
         )
@@ -240,16 +240,16 @@ class IdleScan:
             *self.key,
             "actives",
             "n",
-            "first_ts",
-            "last_ts",
+            "first_sod",
+            "last_sod",
             "lead_n",
             "lead_first_pos",
-            "lead_first_ts",
-            "lead_last_ts",
+            "lead_first_sod",
+            "lead_last_sod",
             f"{trail_n} AS trail_n",
             "CASE WHEN actives > 0 THEN last_first_pos END AS trail_first_pos",
-            "CASE WHEN actives > 0 THEN last_first_ts END AS trail_first_ts",
-            "CASE WHEN actives > 0 THEN last_last_ts END AS trail_last_ts",
+            "CASE WHEN actives > 0 THEN last_first_sod END AS trail_first_sod",
+            "CASE WHEN actives > 0 THEN last_last_sod END AS trail_last_sod",
             f"credited_after_active - {_credited(trail_n, m)} AS inner_credited",
         )
 
@@ -291,16 +291,16 @@ class IdleScan:
 
         g = self.grouped_buckets().groupBy(*USER_DAY, "grp").agg(
             *_exprs(
-                "min(first_ts) AS first_ts",
-                "max(last_ts) AS last_ts",
+                "min(first_sod) AS first_sod",
+                "max(last_sod) AS last_sod",
                 "coalesce(max(CASE WHEN actives > 0 THEN lead_n END), 0) AS head_lead_n",
                 "max(CASE WHEN actives > 0 THEN lead_first_pos END) AS head_lead_first_pos",
-                "max(CASE WHEN actives > 0 THEN lead_first_ts END) AS head_lead_first_ts",
-                "max(CASE WHEN actives > 0 THEN lead_last_ts END) AS head_lead_last_ts",
+                "max(CASE WHEN actives > 0 THEN lead_first_sod END) AS head_lead_first_sod",
+                "max(CASE WHEN actives > 0 THEN lead_last_sod END) AS head_lead_last_sod",
                 f"sum({tail('trail_n', 'n')}) AS tail_n",
                 f"min({tail('trail_first_pos', 'lead_first_pos')}) AS tail_first_pos",
-                f"min({tail('trail_first_ts', 'lead_first_ts')}) AS tail_first_ts",
-                f"max({tail('trail_last_ts', 'lead_last_ts')}) AS tail_last_ts",
+                f"min({tail('trail_first_sod', 'lead_first_sod')}) AS tail_first_sod",
+                f"max({tail('trail_last_sod', 'lead_last_sod')}) AS tail_last_sod",
                 "coalesce(sum(inner_credited), 0) AS inner_credited",
             )
         )
@@ -308,33 +308,33 @@ class IdleScan:
         staged = g.selectExpr(
             *USER_DAY,
             "grp",
-            "first_ts",
-            "last_ts",
+            "first_sod",
+            "last_sod",
             "inner_credited",
             "tail_n",
             "tail_first_pos",
-            "tail_first_ts",
-            "tail_last_ts",
+            "tail_first_sod",
+            "tail_last_sod",
             f"CASE WHEN grp >= 1 THEN coalesce(lag(tail_n) {w}, 0) + head_lead_n ELSE 0 END AS entering",
             f"CASE WHEN grp >= 1 THEN coalesce(lag(tail_first_pos) {w}, head_lead_first_pos) END AS entering_first_pos",
-            f"CASE WHEN grp >= 1 THEN coalesce(lag(tail_first_ts) {w}, head_lead_first_ts) END AS entering_first_ts",
-            f"CASE WHEN grp >= 1 THEN coalesce(head_lead_last_ts, lag(tail_last_ts) {w}) END AS entering_last_ts",
+            f"CASE WHEN grp >= 1 THEN coalesce(lag(tail_first_sod) {w}, head_lead_first_sod) END AS entering_first_sod",
+            f"CASE WHEN grp >= 1 THEN coalesce(head_lead_last_sod, lag(tail_last_sod) {w}) END AS entering_last_sod",
             f"lead(grp) {w} IS NULL AS is_last",
         )
         return staged.selectExpr(
             *USER_DAY,
             "grp",
-            "first_ts",
-            "last_ts",
+            "first_sod",
+            "last_sod",
             "inner_credited",
             "entering",
             "entering_first_pos",
-            "entering_first_ts",
-            "entering_last_ts",
+            "entering_first_sod",
+            "entering_last_sod",
             "CASE WHEN is_last THEN tail_n ELSE 0 END AS final",
             "CASE WHEN is_last THEN tail_first_pos END AS final_first_pos",
-            "CASE WHEN is_last THEN tail_first_ts END AS final_first_ts",
-            "CASE WHEN is_last THEN tail_last_ts END AS final_last_ts",
+            "CASE WHEN is_last THEN tail_first_sod END AS final_first_sod",
+            "CASE WHEN is_last THEN tail_last_sod END AS final_last_sod",
         )
 
     def day_totals(self) -> DataFrame:
@@ -343,19 +343,19 @@ class IdleScan:
         credited = f"{_credited('entering', m)} + inner_credited + {_credited('final', m)}"
         return self.groups().groupBy(*USER_DAY).agg(
             *_exprs(
-                "min(first_ts) AS start_time",
-                "max(last_ts) AS end_time",
+                "min(first_sod) AS start_sod",
+                "max(last_sod) AS end_sod",
                 f"sum({credited}) AS idle_samples",
                 "sum(final) AS final_run",
             )
         )
 
     def runs(self) -> DataFrame:
-        """Every credited run: ``user_name, work_date, first_pos, first_ts, last_ts, samples``."""
+        """Every credited run: ``user_name, work_date, first_pos, first_sod, last_sod, samples``."""
         m = self.min_run
         g = self.groups()
         # Both runs of a group come from the same row.
-        run = "named_struct('first_pos', {0}_first_pos, 'first_ts', {0}_first_ts, 'last_ts', {0}_last_ts, 'samples', {0})"
+        run = "named_struct('first_pos', {0}_first_pos, 'first_sod', {0}_first_sod, 'last_sod', {0}_last_sod, 'samples', {0})"
         across = g.selectExpr(
             *USER_DAY, f"inline(filter(array({run.format('entering')}, {run.format('final')}), r -> r.samples >= {m}))"
         )
@@ -366,8 +366,8 @@ class IdleScan:
             .selectExpr(
                 *USER_DAY,
                 "idle_first_pos AS first_pos",
-                "idle_first_ts AS first_ts",
-                "idle_last_ts AS last_ts",
+                "idle_first_sod AS first_sod",
+                "idle_last_sod AS last_sod",
                 "n_idle AS samples",
             )
         )
@@ -390,18 +390,21 @@ class IdleScan:
             "ELSE 0 END AS k_local",
         )
         carry = self.grouped_buckets().select(*self.key, "carry_in")
-        columns = ["sample_id", "user_name", "work_date", "ts"]
+        columns = ["sample_id", "user_name", "work_date"]
+        # Nearly every row stands for one sample and is its own only copy.
+        expanded = "explode(CASE WHEN w = 1 THEN array(0L) ELSE sequence({0}) END)"
         pieces = s.join(carry, self.key, "inner").selectExpr(
             *columns,
+            f"{_AT_SQL.format(sod='sod', day='work_date')} AS ts",
             "idle",
             "w",
             "k_local + CASE WHEN c = 0 THEN carry_in ELSE 0 END - w AS k_before",
-            f"explode(sequence(0L, w - 1, {COPIES_AT_ONCE}L)) AS piece",
+            f"{expanded.format(f'0L, w - 1, {COPIES_AT_ONCE}L')} AS piece",
         )
         copies = pieces.selectExpr(
-            *columns, "idle", "k_before", f"explode(sequence(piece, least(piece + {COPIES_AT_ONCE - 1}, w - 1))) AS copy"
+            *columns, "ts", "idle", "k_before", f"{expanded.format(f'piece, least(piece + {COPIES_AT_ONCE - 1}, w - 1)')} AS copy"
         )
-        return copies.selectExpr(*columns, "CAST(CASE WHEN idle THEN k_before + copy + 1 ELSE 0 END AS BIGINT) AS k")
+        return copies.selectExpr(*columns, "ts", "CAST(CASE WHEN idle THEN k_before + copy + 1 ELSE 0 END AS BIGINT) AS k")
 
 
 def summarize(
@@ -417,17 +420,13 @@ def summarize(
     if lagged:
         dropped = f"CASE WHEN final_run = {min_run} THEN {min_run} WHEN final_run > {min_run} THEN 1 ELSE 0 END"
         idle = f"({idle} - ({dropped}) * {sample_seconds})"
-    span = (
-        "(datediff(to_date(end_time), to_date(start_time)) * 86400 "
-        f"+ {_SOD_SQL.format(c='end_time')} - {_SOD_SQL.format(c='start_time')})"
-    )
     return t.selectExpr(
         "user_name",
         "work_date",
-        "start_time",
-        "end_time",
+        f"{_AT_SQL.format(sod='start_sod', day='work_date')} AS start_time",
+        f"{_AT_SQL.format(sod='end_sod', day='work_date')} AS end_time",
         f"CAST({idle} AS BIGINT) AS idle_seconds",
-        f"CAST({span} - {idle} AS BIGINT) AS working_seconds",
+        f"CAST(end_sod - start_sod - {idle} AS BIGINT) AS working_seconds",
     )
 
 
@@ -469,30 +468,16 @@ def idle_runs(
 ) -> DataFrame:
     """Every credited idle run with its first and last sample, numbered per user-day in sample order.
 
-    Numbering stays bounded per task: runs are counted per starting bucket,
-    a window over the (few) buckets of a user-day gives each bucket its
-    offset, and a window inside the bucket ranks its runs.
+    Only credited runs, one row each, are sorted to be numbered; the samples
+    stay spread by time bucket.
     """
-    scan = IdleScan(prepare_samples(raw, start, end), min_run, bucket_seconds)
-    runs = scan.runs().selectExpr("*", "shiftright(first_pos, 40) AS start_bucket")
-    key = USER_DAY + ["start_bucket"]
-    in_bucket = "PARTITION BY work_date, user_name, start_bucket"
-    ranked = runs.selectExpr(
-        "*",
-        f"row_number() OVER ({in_bucket} ORDER BY first_pos) AS local_no",
-        f"count(1) OVER ({in_bucket}) AS runs_in_bucket",
-    )
-    offsets = ranked.where("local_no = 1").selectExpr(
-        *key,
-        "coalesce(sum(runs_in_bucket) OVER (PARTITION BY work_date, user_name ORDER BY start_bucket "
-        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS offset",
-    )
-    return ranked.join(offsets, key, "inner").selectExpr(
+    runs = IdleScan(prepare_samples(raw, start, end), min_run, bucket_seconds).runs()
+    return runs.selectExpr(
         "user_name",
         "work_date",
-        "CAST(offset + local_no AS INT) AS run_no",
-        "first_ts AS run_start",
-        "last_ts AS run_end",
+        "CAST(row_number() OVER (PARTITION BY work_date, user_name ORDER BY first_pos) AS INT) AS run_no",
+        f"{_AT_SQL.format(sod='first_sod', day='work_date')} AS run_start",
+        f"{_AT_SQL.format(sod='last_sod', day='work_date')} AS run_end",
         "CAST(samples AS BIGINT) AS samples",
         f"CAST(samples * {sample_seconds} AS BIGINT) AS idle_seconds",
     )
