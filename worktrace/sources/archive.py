@@ -41,15 +41,18 @@ def add_to_archive(raw: DataFrame, root: str) -> None:
     spark, root = raw.sparkSession, root.rstrip("/")
     whole = F.col("user_name").isNotNull() & F.col("date_time").isNotNull()
     samples = raw.where(whole).withColumn("work_date", F.to_date("date_time"))
-    new = samples.select(*spark.createDataFrame([], ARCHIVE_DDL).columns).dropDuplicates(["sample_id"])
+    # One day is written by a few tasks, not by every one; a day of any size is split among them.
+    # Copies of a sample share its day and id, so they meet there and rows are shuffled only once.
+    part = ["work_date", "part"]
+    dealt = samples.withColumn("part", F.pmod(F.xxhash64("sample_id"), F.lit(8))).repartition(*part)
+    new = dealt.dropDuplicates([*part, "sample_id"])
     stored = _stored(spark, f"{root}/samples", ARCHIVE_DDL)
     if stored is not None:
         days = F.broadcast(samples.select("work_date").distinct())
         known = stored.select("work_date", "sample_id").join(days, "work_date", "left_semi")
-        new = new.join(known, ["work_date", "sample_id"], "left_anti")
-    # One day is written by a few tasks, not by every one; a day of any size is split among them.
-    spread = F.pmod(F.xxhash64("sample_id"), F.lit(8))
-    new.repartition("work_date", spread).write.mode("append").partitionBy("work_date").parquet(f"{root}/samples")
+        new = new.join(known, ["work_date", "sample_id"], "left_anti").repartition(*part)
+    columns = spark.createDataFrame([], ARCHIVE_DDL).columns
+    new.select(*columns).write.mode("append").partitionBy("work_date").parquet(f"{root}/samples")
 
     aside = raw.where(~whole).select("source_file", "sample_id").dropDuplicates(["sample_id"])
     stored = _stored(spark, f"{root}/set_aside", ASIDE_DDL)
