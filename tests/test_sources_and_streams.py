@@ -261,3 +261,13 @@ def test_a_cluster_must_name_its_shared_folder():
     assert os.path.isdir(default_checkpoint_dir("local[4]"))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         default_checkpoint_dir("spark://host:7077")
+
+
+def test_log_times_are_parsed_once(spark, scratch):
+    """A summary uses the time of a sample many times, but its text is matched against the pattern once."""
+    with open(os.path.join(scratch, "usrlog_2024-03-04.csv"), "w") as f:
+        f.write("DateTime,user_name,keyboard,mouse\n2024-03-04 09:00:00.5,u@example.test,1,1\nNaT,u@example.test,1,1\n")
+    rows = files.read_log_directory(spark, scratch)
+    assert [str(r.date_time) for r in rows.collect()] == ["2024-03-04 09:00:00.500000", "None"]
+    plan = activity.daily_summary(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1
