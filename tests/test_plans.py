@@ -23,8 +23,8 @@ def test_summary_has_no_python_and_no_sort_aggregates(spark, data_dir):
 def test_summary_shuffles_three_times(spark, data_dir):
     df = activity_jobs.daily_summary(spark, os.path.join(data_dir, "sf0.001"))
     text = df._jdf.queryExecution().executedPlan().toString()
-    # Copies combine (partially, before their shuffle), weighted samples shuffle by
-    # (date, bucket, user) and bucket rows by (date, user).
+    # Samples shuffle by (date, bucket, user), where copies combine, and bucket rows
+    # by (date, user).
     assert text.count("Exchange hashpartitioning") == 2
     assert "partial_count(1)" in text
     assert "hashpartitioning(work_date#" in text
