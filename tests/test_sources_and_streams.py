@@ -13,6 +13,7 @@ from worktrace.operators import activity, records, words
 from worktrace.plans import activity_jobs, text_jobs
 from worktrace.session import default_checkpoint_dir
 from worktrace.sources import files, jdbc, sinks, warehouse
+from worktrace.sources.attempts import committed_attempts
 from worktrace.streaming import incremental
 from tests.helpers import pattern_rows
 
@@ -201,6 +202,21 @@ def test_incremental_word_count_matches_batch(spark, scratch):
     assert got == want
 
 
+def test_small_text_files_share_a_batch_up_to_its_size(spark, scratch):
+    src = os.path.join(scratch, "notes")
+    os.makedirs(src)
+    for i in range(6):
+        with open(os.path.join(src, f"{i}.txt"), "w", encoding="utf-8") as f:
+            f.write(f"The note {i}\n")
+    counts = []
+    for size, batches in ((1000, 1), (22, 3)):  # every file holds 11 bytes
+        totals = os.path.join(scratch, f"totals-{size}")
+        incremental.start_incremental_word_count(spark, src, totals, f"{totals}-ckpt", bytes_per_batch=size).awaitTermination()
+        assert len(committed_attempts(spark, totals)) == batches
+        counts.append([tuple(r) for r in incremental.read_word_counts(spark, totals).collect()])
+    assert counts[0] == counts[1] == [("note", 6), ("the", 6)] + [(str(i), 1) for i in range(6)]
+
+
 def test_a_later_file_without_a_needed_column_fails(spark, scratch):
     logs = os.path.join(scratch, "mixed")
     _write_log(logs, "usrlog_2024-03-04.csv", _day_rows(dt.date(2024, 3, 4), "a@example.test", "AA", 1))
