@@ -186,6 +186,15 @@ def test_samples_are_shuffled_once(spark):
     assert _shuffles(activity.daily_summary(raw)) == 2
 
 
+def test_samples_are_sorted_by_a_number_before_the_login(spark):
+    """Sorting samples by login text, or by a day that many of them share, takes most of a scan's time."""
+    raw = raw_frame(spark, pattern_rows("AIIIIIA"))
+    for frame in (activity.daily_summary(raw), activity.idle_streak(raw), activity.idle_runs(raw)):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        sorts = [line for line in plan.split("\n") if "Sort [" in line and "sample_id#" in line]
+        assert sorts and all("Sort [place#" in line for line in sorts)
+
+
 def test_result_does_not_depend_on_partitioning(spark):
     rows = _random_log(11)
     a = sorted(activity.daily_summary(raw_frame(spark, rows).repartition(1)).collect())

@@ -165,7 +165,7 @@ class IdleScan:
             raise ValueError("bucket_seconds must lie in 1..86400")
         self.min_run = min_run
         self.bucket_seconds = bucket_seconds
-        self.key = ["work_date", "bucket", "user_name"]
+        self.key = ["place", "work_date", "bucket", "user_name"]
         # Level 0: samples are dealt out by bucket, and copies of a sample (same
         # user, time, id and flag) collapse there into one row with a weight
         # ``w``; the scan below counts weights.
@@ -174,15 +174,16 @@ class IdleScan:
         # No sample lacks a day or bucket. Saying so here leaves a later join on them
         # nothing to add to one of its sides, so both read the same shuffle.
         dealt = narrow.selectExpr("*", f"CAST(sod DIV {bucket_seconds} AS INT) AS bucket")
-        dealt = dealt.where("work_date IS NOT NULL AND bucket IS NOT NULL").repartition(*self.key)
+        dealt = dealt.where("work_date IS NOT NULL AND bucket IS NOT NULL")
+        dealt = dealt.selectExpr("hash(work_date, bucket, user_name) AS place", "*").repartition(*self.key)
         self.samples = dealt.groupBy(*self.key, "sod", "sample_id", "idle").agg(F.expr("count(1) AS w"))
         self._built: dict[str, DataFrame] = {}
 
-    # Level 1: one window per (user, day, bucket). Window keys list the narrow
-    # columns first: the sort before a window compares a fixed-width key
-    # prefix, so leading with the date and bucket keeps most comparisons off
-    # the login text.
-    _BUCKET = "PARTITION BY work_date, bucket, user_name ORDER BY sod, sample_id, idle"
+    # Level 1: one window per (user, day, bucket). The sort before a window
+    # compares its first column as a plain number and looks at the others only
+    # where that is equal. ``place``, a hash of the bucket's key, tells nearly
+    # all buckets apart, which keeps the sort off the login text.
+    _BUCKET = "PARTITION BY place, work_date, bucket, user_name ORDER BY sod, sample_id, idle"
 
     @_stage
     def labelled_samples(self) -> DataFrame:
@@ -361,7 +362,7 @@ class IdleScan:
         )
         inner = (
             self.stretches()
-            .selectExpr("*", "max(c) OVER (PARTITION BY work_date, bucket, user_name) AS actives")
+            .selectExpr("*", "max(c) OVER (PARTITION BY place, work_date, bucket, user_name) AS actives")
             .where(f"c > 0 AND c < actives AND n_idle >= {m}")
             .selectExpr(
                 *USER_DAY,
