@@ -186,6 +186,12 @@ def test_samples_are_shuffled_once(spark):
     assert _shuffles(activity.daily_summary(raw)) == 2
 
 
+def test_idle_runs_scan_the_samples_once(spark):
+    """Runs inside a bucket and runs across buckets come out of the same pass."""
+    plan = activity.idle_runs(raw_frame(spark, pattern_rows("AIIIIIA")))._jdf.queryExecution().executedPlan().toString()
+    assert len([line for line in plan.split("\n") if "Sort [" in line and "sample_id#" in line]) == 1
+
+
 def test_samples_are_sorted_by_a_number_before_the_login(spark):
     """Sorting samples by login text, or by a day that many of them share, takes most of a scan's time."""
     raw = raw_frame(spark, pattern_rows("AIIIIIA"))

@@ -138,7 +138,7 @@ def _exprs(*texts: str) -> list[Column]:
 
 def _stage(method):
     """Build a scan stage once per scan, so results that read a stage twice
-    (runs read both stretches and groups) plan one identical subtree whose
+    (streaks read both samples and buckets) plan one identical subtree whose
     shuffle Spark reuses."""
 
     @functools.wraps(method)
@@ -187,18 +187,12 @@ class IdleScan:
 
     @_stage
     def labelled_samples(self) -> DataFrame:
-        """Weighted samples with ``c`` (running count of active samples in the bucket), ``rn`` and ``pos``.
-
-        ``rn`` is the position in the bucket and ``pos = bucket * 2^40 + rn``
-        orders a user-day's samples as a single long, which keeps every later
-        aggregate on fixed-width values (hash aggregation, no extra sorts).
-        """
+        """Weighted samples with ``c``, the running count of active samples in the bucket."""
         w = self._BUCKET
         return self.samples.selectExpr(
             "*",
             f"sum(CASE WHEN idle THEN 0 ELSE 1 END) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c",
-            f"row_number() OVER ({w}) AS rn",
-        ).selectExpr("*", "shiftleft(CAST(bucket AS BIGINT), 40) + rn AS pos")
+        )
 
     @_stage
     def stretches(self) -> DataFrame:
@@ -207,9 +201,6 @@ class IdleScan:
             *_exprs(
                 "sum(w) AS n",
                 "sum(CASE WHEN idle THEN w ELSE 0 END) AS n_idle",
-                "min(CASE WHEN idle THEN pos END) AS idle_first_pos",
-                "min(CASE WHEN idle THEN sod END) AS idle_first_sod",
-                "max(CASE WHEN idle THEN sod END) AS idle_last_sod",
                 "min(sod) AS first_sod",
                 "max(sod) AS last_sod",
             )
@@ -226,13 +217,7 @@ class IdleScan:
                 "min(first_sod) AS first_sod",
                 "max(last_sod) AS last_sod",
                 "coalesce(sum(CASE WHEN c = 0 THEN n_idle END), 0) AS lead_n",
-                "min(CASE WHEN c = 0 THEN idle_first_pos END) AS lead_first_pos",
-                "min(CASE WHEN c = 0 THEN idle_first_sod END) AS lead_first_sod",
-                "max(CASE WHEN c = 0 THEN idle_last_sod END) AS lead_last_sod",
                 "max_by(n_idle, c) AS last_n_idle",
-                "max_by(idle_first_pos, c) AS last_first_pos",
-                "max_by(idle_first_sod, c) AS last_first_sod",
-                "max_by(idle_last_sod, c) AS last_last_sod",
                 f"coalesce(sum(CASE WHEN c > 0 THEN {_credited('n_idle', m)} END), 0) AS credited_after_active",
             )
         )
@@ -244,13 +229,7 @@ class IdleScan:
             "first_sod",
             "last_sod",
             "lead_n",
-            "lead_first_pos",
-            "lead_first_sod",
-            "lead_last_sod",
             f"{trail_n} AS trail_n",
-            "CASE WHEN actives > 0 THEN last_first_pos END AS trail_first_pos",
-            "CASE WHEN actives > 0 THEN last_first_sod END AS trail_first_sod",
-            "CASE WHEN actives > 0 THEN last_last_sod END AS trail_last_sod",
             f"credited_after_active - {_credited(trail_n, m)} AS inner_credited",
         )
 
@@ -282,26 +261,14 @@ class IdleScan:
         ``entering`` is the run that ends in the group's active bucket (the
         previous group's open tail plus this bucket's leading idle samples);
         ``final`` is the run still open at the end of the day, on the last
-        group only. Positions and times order the same way within a
-        user-day, so the first sample of a run has both the least ``pos`` and
-        the least ``ts`` among its candidates.
+        group only.
         """
-
-        def tail(head_col: str, idle_col: str) -> str:
-            return f"CASE WHEN actives > 0 THEN {head_col} ELSE {idle_col} END"
-
         g = self.grouped_buckets().groupBy(*USER_DAY, "grp").agg(
             *_exprs(
                 "min(first_sod) AS first_sod",
                 "max(last_sod) AS last_sod",
                 "coalesce(max(CASE WHEN actives > 0 THEN lead_n END), 0) AS head_lead_n",
-                "max(CASE WHEN actives > 0 THEN lead_first_pos END) AS head_lead_first_pos",
-                "max(CASE WHEN actives > 0 THEN lead_first_sod END) AS head_lead_first_sod",
-                "max(CASE WHEN actives > 0 THEN lead_last_sod END) AS head_lead_last_sod",
-                f"sum({tail('trail_n', 'n')}) AS tail_n",
-                f"min({tail('trail_first_pos', 'lead_first_pos')}) AS tail_first_pos",
-                f"min({tail('trail_first_sod', 'lead_first_sod')}) AS tail_first_sod",
-                f"max({tail('trail_last_sod', 'lead_last_sod')}) AS tail_last_sod",
+                "sum(CASE WHEN actives > 0 THEN trail_n ELSE n END) AS tail_n",
                 "coalesce(sum(inner_credited), 0) AS inner_credited",
             )
         )
@@ -313,13 +280,7 @@ class IdleScan:
             "last_sod",
             "inner_credited",
             "tail_n",
-            "tail_first_pos",
-            "tail_first_sod",
-            "tail_last_sod",
             f"CASE WHEN grp >= 1 THEN coalesce(lag(tail_n) {w}, 0) + head_lead_n ELSE 0 END AS entering",
-            f"CASE WHEN grp >= 1 THEN coalesce(lag(tail_first_pos) {w}, head_lead_first_pos) END AS entering_first_pos",
-            f"CASE WHEN grp >= 1 THEN coalesce(lag(tail_first_sod) {w}, head_lead_first_sod) END AS entering_first_sod",
-            f"CASE WHEN grp >= 1 THEN coalesce(head_lead_last_sod, lag(tail_last_sod) {w}) END AS entering_last_sod",
             f"lead(grp) {w} IS NULL AS is_last",
         )
         return staged.selectExpr(
@@ -329,13 +290,7 @@ class IdleScan:
             "last_sod",
             "inner_credited",
             "entering",
-            "entering_first_pos",
-            "entering_first_sod",
-            "entering_last_sod",
             "CASE WHEN is_last THEN tail_n ELSE 0 END AS final",
-            "CASE WHEN is_last THEN tail_first_pos END AS final_first_pos",
-            "CASE WHEN is_last THEN tail_first_sod END AS final_first_sod",
-            "CASE WHEN is_last THEN tail_last_sod END AS final_last_sod",
         )
 
     def day_totals(self) -> DataFrame:
@@ -352,27 +307,43 @@ class IdleScan:
         )
 
     def runs(self) -> DataFrame:
-        """Every credited run: ``user_name, work_date, first_pos, first_sod, last_sod, samples``."""
+        """Every credited run: ``user_name, work_date, grp, first_sod, last_sod, samples``; ``grp`` orders a day's runs.
+
+        A run inside a bucket is complete there and leaves it only when it is
+        credited. A bucket's first and last stretch always leave it, since
+        they may belong to a longer run. Each stretch but a leading one begins
+        with an active sample, so counting those tells the runs of a day apart.
+        """
         m = self.min_run
-        g = self.groups()
-        # Both runs of a group come from the same row.
-        run = "named_struct('first_pos', {0}_first_pos, 'first_sod', {0}_first_sod, 'last_sod', {0}_last_sod, 'samples', {0})"
-        across = g.selectExpr(
-            *USER_DAY, f"inline(filter(array({run.format('entering')}, {run.format('final')}), r -> r.samples >= {m}))"
-        )
-        inner = (
-            self.stretches()
-            .selectExpr("*", "max(c) OVER (PARTITION BY place, work_date, bucket, user_name) AS actives")
-            .where(f"c > 0 AND c < actives AND n_idle >= {m}")
+        # An active sample matters only where it begins the bucket's last stretch.
+        stretches = (
+            self.labelled_samples()
             .selectExpr(
-                *USER_DAY,
-                "idle_first_pos AS first_pos",
-                "idle_first_sod AS first_sod",
-                "idle_last_sod AS last_sod",
-                "n_idle AS samples",
+                "*",
+                "sum(CASE WHEN idle THEN 0 ELSE 1 END) OVER (PARTITION BY place, work_date, bucket, user_name) AS actives",
+            )
+            .where("idle OR c = actives")
+            .groupBy(*self.key, "c", "actives")
+            .agg(
+                *_exprs(
+                    "sum(CASE WHEN idle THEN w ELSE 0 END) AS n_idle",
+                    "min(CASE WHEN idle THEN sod END) AS first_sod",
+                    "max(CASE WHEN idle THEN sod END) AS last_sod",
+                )
             )
+            .where(f"c = 0 OR c = actives OR n_idle >= {m}")
+        )
+        grouped = stretches.selectExpr(
+            *USER_DAY,
+            "n_idle",
+            "first_sod",
+            "last_sod",
+            f"sum(CASE WHEN c > 0 THEN 1 ELSE 0 END) OVER ({self._DAY} ORDER BY bucket, c {self._RUNNING}) AS grp",
+        )
+        runs = grouped.groupBy(*USER_DAY, "grp").agg(
+            *_exprs("min(first_sod) AS first_sod", "max(last_sod) AS last_sod", "sum(n_idle) AS samples")
         )
-        return across.unionByName(inner)
+        return runs.where(f"samples >= {m}")
 
     def streaks(self) -> DataFrame:
         """Per sample row: ``k``, the number of consecutive idle samples ending at it within its user-day.
@@ -469,14 +440,14 @@ def idle_runs(
 ) -> DataFrame:
     """Every credited idle run with its first and last sample, numbered per user-day in sample order.
 
-    Only credited runs, one row each, are sorted to be numbered; the samples
-    stay spread by time bucket.
+    Only credited runs and the first and last stretch of every bucket are
+    sorted by user-day; the samples stay spread by time bucket.
     """
     runs = IdleScan(prepare_samples(raw, start, end), min_run, bucket_seconds).runs()
     return runs.selectExpr(
         "user_name",
         "work_date",
-        "CAST(row_number() OVER (PARTITION BY work_date, user_name ORDER BY first_pos) AS INT) AS run_no",
+        "CAST(row_number() OVER (PARTITION BY work_date, user_name ORDER BY grp) AS INT) AS run_no",
         f"{_AT_SQL.format(sod='first_sod', day='work_date')} AS run_start",
         f"{_AT_SQL.format(sod='last_sod', day='work_date')} AS run_end",
         "CAST(samples AS BIGINT) AS samples",
